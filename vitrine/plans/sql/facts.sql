@@ -1,0 +1,90 @@
+-- Shared definitions: current orders, distinct lines, line facts, order facts
+-- and imported reviews, written as common table expressions over the exports.
+current_orders AS (
+    SELECT * FROM shop_orders
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) = 1
+),
+lines_distinct AS (
+    SELECT DISTINCT ON (order_id, order_item_id) * FROM order_lines
+),
+item_facts AS (
+    SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, s.seller_state,
+           o.customer_id, c.customer_state, o.order_purchase_timestamp,
+           l.price, l.freight_value,
+           CAST(CAST(l.price AS DECIMAL(18,2)) + CAST(l.freight_value AS DECIMAL(18,2)) AS DOUBLE) AS total_item_value,
+           CAST(CAST(l.price AS DECIMAL(18,2)) - CAST(l.freight_value AS DECIMAL(18,2)) AS DOUBLE) AS estimated_margin,
+           CASE WHEN l.price <> 0 THEN l.freight_value / l.price END AS freight_ratio,
+           CASE WHEN s.seller_state IS NOT NULL AND c.customer_state IS NOT NULL
+                THEN CAST(s.seller_state = c.customer_state AS INTEGER) END AS same_state_delivery,
+           p.product_category_name, n.product_category_name_english,
+           CAST(date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
+                          CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER) AS delivery_delay_days
+    FROM lines_distinct l
+    LEFT JOIN current_orders o ON o.order_id = l.order_id
+    LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+    LEFT JOIN catalog_products p ON p.product_id = l.product_id
+    LEFT JOIN category_names n ON n.product_category_name = p.product_category_name
+    LEFT JOIN sellers s ON s.seller_id = l.seller_id
+),
+line_rollup AS (
+    SELECT order_id, count(*) AS n_items,
+           SUM(CAST(price AS DECIMAL(18,2))) AS price_sum,
+           SUM(CAST(freight_value AS DECIMAL(18,2))) AS freight_sum
+    FROM item_facts GROUP BY order_id
+),
+main_category AS (
+    SELECT order_id, coalesce(product_category_name_english, product_category_name) AS main_category
+    FROM item_facts
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY price DESC, order_item_id ASC) = 1
+),
+payment_rollup AS (
+    SELECT order_id, SUM(CAST(payment_value AS DECIMAL(18,2))) AS payment_sum
+    FROM (SELECT DISTINCT ON (order_id, payment_sequential) * FROM order_payments)
+    GROUP BY order_id
+),
+review_rollup AS (
+    SELECT order_id, CAST(min(review_score) AS INTEGER) AS review_score
+    FROM order_reviews GROUP BY order_id
+),
+order_facts AS (
+    SELECT o.order_id, o.customer_id, c.customer_unique_id, c.customer_state, o.order_status,
+           o.order_purchase_timestamp,
+           CAST(coalesce(lr.n_items, 0) AS BIGINT) AS n_items,
+           CAST(lr.price_sum AS DOUBLE) AS total_price,
+           CAST(CASE WHEN lr.n_items IS NOT NULL THEN coalesce(lr.freight_sum, 0) END AS DOUBLE) AS total_freight,
+           CAST(pr.payment_sum AS DOUBLE) AS total_payment_value,
+           mc.main_category,
+           CAST(date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
+                          CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER) AS delivery_delay_days,
+           CAST(CASE WHEN date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
+                                    CAST(o.order_delivered_customer_date AS DATE)) > 0 THEN 1
+                     WHEN o.order_delivered_customer_date IS NOT NULL THEN 0 END AS INTEGER) AS is_late,
+           rr.review_score
+    FROM current_orders o
+    LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+    LEFT JOIN line_rollup lr ON lr.order_id = o.order_id
+    LEFT JOIN main_category mc ON mc.order_id = o.order_id
+    LEFT JOIN payment_rollup pr ON pr.order_id = o.order_id
+    LEFT JOIN review_rollup rr ON rr.order_id = o.order_id
+),
+parsed_reviews AS (
+    SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+           CASE WHEN regexp_full_match(review_creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND substr(review_creation_date, 1, 4) <> '0000'
+                THEN try_strptime(review_creation_date, '%Y-%m-%d %H:%M:%S') END AS review_creation_date,
+           CASE WHEN regexp_full_match(review_answer_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND substr(review_answer_timestamp, 1, 4) <> '0000'
+                THEN try_strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') END AS review_answer_timestamp
+    FROM order_reviews
+),
+first_reviews AS (
+    SELECT * FROM parsed_reviews
+    QUALIFY row_number() OVER (PARTITION BY review_id
+                               ORDER BY review_answer_timestamp ASC NULLS LAST, order_id ASC,
+                                        review_comment_message ASC NULLS FIRST) = 1
+),
+kept_reviews AS (
+    SELECT * FROM first_reviews
+    WHERE review_comment_message IS NOT NULL
+      AND regexp_matches(review_comment_message, '[^\s\p{Z}\x{85}]')
+)
