@@ -29,6 +29,7 @@ class Catalog:
         self.source = source.rstrip("/")
         self.root = root or new_run_dir(spark, "catalog")
         self._stored: dict[str, str] = {}
+        self._objects: dict[str, object] = {}
         self._lock = threading.RLock()
 
     @classmethod
@@ -58,6 +59,13 @@ class Catalog:
                 self._stored[name] = path
             return self.spark.read.parquet(self._stored[name])
 
+    def fitted(self, name: str, build):
+        """Fit object ``name`` (a model) once; ``build(path)`` fits and saves it."""
+        with self._lock:
+            if name not in self._objects:
+                self._objects[name] = build(self.path(f"models/{name}"))
+            return self._objects[name]
+
     # Derived tables shared by many jobs.
     def current_orders(self) -> DataFrame:
         return self.stored("current_orders", lambda: facts.current_orders(self.raw("shop_orders")))

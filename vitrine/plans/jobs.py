@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators import customers as cust
 from vitrine.operators import facts, kpi, products, sales
+from vitrine.operators import forecast as fc
+from vitrine.operators import retrieval as rt
+from vitrine.operators import risk as rk
+from vitrine.operators import timeseries as ts
 from vitrine.plans.catalog import Catalog
 from vitrine.sources import reviews as review_source
 from vitrine.sources.exports import load_exports as store_exports
@@ -130,3 +135,269 @@ def category_scorecard(spark, tables_dir):
 def sample_positive_reviews(spark, tables_dir):
     cat = _cat(spark, tables_dir)
     return products.sample_positive_reviews(cat.reviews(), cat.item_facts())
+
+
+# Customers and segments ----------------------------------------------------
+
+
+SEGMENT_AS_OF = "2018-09-01 00:00:00"
+PROFILE_AS_OF = "2018-10-01 00:00:00"
+
+
+def customers_by_state(spark, tables_dir):
+    return cust.customers_by_state(_cat(spark, tables_dir).raw("shop_customers"))
+
+
+def rfm(spark, tables_dir):
+    return _rfm(_cat(spark, tables_dir), SEGMENT_AS_OF)
+
+
+def _rfm(cat: Catalog, as_of: str) -> DataFrame:
+    return cat.stored(f"rfm_{as_of[:10]}", lambda: cust.rfm(cat.order_facts(), as_of))
+
+
+def _segment_model(cat: Catalog) -> cust.SegmentModel:
+    def build(path):
+        model = cust.fit_segment_model(_rfm(cat, SEGMENT_AS_OF), k=4, seed=0)
+        model.save(cat.spark, path)
+        return model
+    return cat.fitted("segments", build)
+
+
+def _segment_table(cat: Catalog) -> DataFrame:
+    return cat.stored("segments", lambda: cust.segment_customers(_rfm(cat, SEGMENT_AS_OF),
+                                                                 _segment_model(cat)))
+
+
+def fit_segments(spark, tables_dir):
+    return cust.fit_segments(_segment_table(_cat(spark, tables_dir)))
+
+
+def segment_customers(spark, tables_dir):
+    return _segment_table(_cat(spark, tables_dir))
+
+
+def segment_label_map(spark, tables_dir):
+    return cust.segment_label_map(_segment_table(_cat(spark, tables_dir)))
+
+
+def assign_segments(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    table = _segment_table(cat)
+    return cust.assign_segments(_rfm(cat, PROFILE_AS_OF), _segment_model(cat),
+                                cust.segment_label_map(table))
+
+
+def segment_summary(spark, tables_dir):
+    return cust.segment_summary(_segment_table(_cat(spark, tables_dir)))
+
+
+def lookup_segments(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return cust.lookup_segments(cat.raw("shop_customers"), _segment_table(cat))
+
+
+# Weekly series -------------------------------------------------------------
+
+def weekly_revenue(spark, tables_dir):
+    return ts.weekly_revenue(_cat(spark, tables_dir).order_facts())
+
+
+def weekly_supply(spark, tables_dir):
+    return ts.weekly_supply(_cat(spark, tables_dir).item_facts())
+
+
+def weekly_features(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return cat.stored("weekly_features", lambda: ts.weekly_features(
+        ts.weekly_revenue(cat.order_facts()), ts.weekly_supply(cat.item_facts())))
+
+
+# Category forecast ---------------------------------------------------------
+
+def _panel(cat: Catalog) -> DataFrame:
+    return cat.stored("category_month_panel", lambda: fc.category_month_panel(cat.item_facts()))
+
+
+def _last_known(cat: Catalog) -> DataFrame:
+    return cat.stored("category_last_known", lambda: fc.last_known(_panel(cat)))
+
+
+def _shares(cat: Catalog) -> DataFrame:
+    return cat.stored("category_state_share", lambda: fc.category_state_share(cat.item_facts()))
+
+
+def _growth_model(cat: Catalog):
+    def build(path):
+        model, holdout = fc.fit_growth_model(_panel(cat), seed=0)
+        model.write().overwrite().save(path)
+        return model, holdout
+    return cat.fitted("growth", build)
+
+
+def category_month_panel(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    _last_known(cat)
+    return _panel(cat)
+
+
+def category_state_share(spark, tables_dir):
+    return _shares(_cat(spark, tables_dir))
+
+
+def forecast_categories(spark, tables_dir):
+    return fc.forecast_categories(_cat(spark, tables_dir).item_facts())
+
+
+def fit_growth_model(spark, tables_dir):
+    """Holdout growth ratios (latest three months) of the fitted regressor."""
+    cat = _cat(spark, tables_dir)
+    _, holdout = _growth_model(cat)
+    if holdout is None:
+        return spark.createDataFrame([], "category_grouped string, month date, growth_ratio double, predicted_growth_ratio double")
+    return holdout
+
+
+def resolve_categories(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return fc.resolve_categories(cat.raw("search_requests"), fc.category_groups(cat.item_facts()))
+
+
+def next_month_features(spark, tables_dir):
+    return fc.next_month_features(_last_known(_cat(spark, tables_dir)))
+
+
+def _forecast(cat: Catalog, keep_unrounded=False):
+    model, _ = _growth_model(cat)
+    resolved = fc.resolve_categories(cat.raw("search_requests"), fc.category_groups(cat.item_facts()))
+    return fc.forecast_category_revenue(resolved, fc.next_month_features(_last_known(cat)), model,
+                                        keep_unrounded=keep_unrounded)
+
+
+def forecast_category_revenue(spark, tables_dir):
+    return _forecast(_cat(spark, tables_dir))
+
+
+def allocate_forecast(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    states = [r["customer_state"] for r in cat.raw("shop_customers").select("customer_state")
+              .filter(F.col("customer_state").isNotNull()).distinct().collect()]
+    return cat.stored("state_forecast", lambda: fc.allocate_forecast(
+        _forecast(cat, keep_unrounded=True), _shares(cat), states))
+
+
+# Delivery risk -------------------------------------------------------------
+
+def _delay_features(cat: Catalog) -> DataFrame:
+    return cat.stored("delay_features", lambda: rk.delay_features(
+        cat.order_facts(), cat.item_facts(), cat.raw("catalog_products"), cat.raw("order_payments")))
+
+
+def _delay_model(cat: Catalog) -> rk.DelayModel:
+    def build(path):
+        model = rk.fit_delay_model(_delay_features(cat), seed=0)
+        model.save(path)
+        return model
+    return cat.fitted("delay", build)
+
+
+def delay_features(spark, tables_dir):
+    return _delay_features(_cat(spark, tables_dir))
+
+
+def validate_delay_features(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    checked = cat.stored("delay_feature_checks", lambda: rk.validate_delay_features(_delay_features(cat)))
+    cat.stored("delay_feature_quarantine", lambda: _delay_features(cat).join(
+        checked.filter(~F.col("valid")), "order_id"))
+    return checked
+
+
+def encode_labels(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    feats = _delay_features(cat)
+    train = rk.training_rows(feats)
+    return rk.encode_labels(feats, rk.label_codes(train, "category"),
+                            rk.label_codes(train, "customer_state"))
+
+
+def fit_delay_model(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return rk.holdout_predictions(_delay_features(cat), _delay_model(cat))
+
+
+def delay_top_factors(spark, tables_dir):
+    factors = rk.delay_top_factors(_delay_model(_cat(spark, tables_dir)))
+    return spark.createDataFrame([(i + 1, f) for i, f in enumerate(factors)], "rank int, feature string")
+
+
+def score_delay_risk(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    model = _delay_model(cat)
+    return rk.score_delay_risk(_delay_features(cat), cat.current_orders(), model,
+                               rk.delay_top_factors(model))
+
+
+def what_if_delay_risk(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return rk.what_if_delay_risk(_delay_features(cat), _delay_model(cat))
+
+
+def late_count_interval(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    p = rk.stand_in_probabilities(cat.order_facts(), cat.current_orders())
+    return rk.late_count_interval(p, ["customer_state"], n_trials=10000, seed=0)
+
+
+def late_count_interval_normal(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    p = rk.stand_in_probabilities(cat.order_facts(), cat.current_orders())
+    return rk.late_count_interval_normal(p, ["customer_state"])
+
+
+# Review retrieval ----------------------------------------------------------
+
+def _index(cat: Catalog) -> DataFrame:
+    return cat.stored("review_index", lambda: rt.build_review_index(
+        rt.review_corpus(cat.reviews(), cat.order_facts()), cat.raw("review_vectors")))
+
+
+def build_review_index(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    built = rt.build_review_index(rt.review_corpus(cat.reviews(), cat.order_facts()),
+                                  cat.raw("review_vectors"))
+    path = cat.path("review_index_replaced")
+    report = replace_table(built, path, "review_index").first()
+    if not report["ok"]:
+        raise RuntimeError(f"stored index rows differ: {report}")
+    return spark.read.parquet(path)
+
+
+def search_reviews(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return rt.search_reviews(_index(cat), cat.raw("search_requests"), k=5)
+
+
+def _fallback_hits(cat: Catalog) -> DataFrame:
+    return cat.stored("search_hits", lambda: rt.search_with_fallback(
+        _index(cat), cat.raw("search_requests"), k=5))
+
+
+def search_with_fallback(spark, tables_dir):
+    return _fallback_hits(_cat(spark, tables_dir))
+
+
+def approx_search_reviews(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return rt.approx_search_reviews(_index(cat), cat.raw("search_requests"), k=5)
+
+
+def category_complaints(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    index = _index(cat)
+    return rt.category_complaints(index, rt.complaint_probe(index), k=8, max_score=2)
+
+
+def review_digest(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return rt.review_digest(cat.raw("search_requests"), _fallback_hits(cat))
