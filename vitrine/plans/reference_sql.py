@@ -1,7 +1,7 @@
 """DuckDB reference SQL for the jobs whose result SQL can state.
 
 Each ``sql/<job>.sql`` file is one SELECT over the exports (registered as
-views under their own names) and the shared definitions of ``sql/facts.sql``
+views under their own names) and the shared definitions of ``sql/shared.sql``
 (current_orders, item_facts, order_facts, kept_reviews, ...).  The tests run
 both engines on the same folder and compare the results row for row.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-_SHARED = "facts"
+_SHARED = "shared"
 
 
 def reference_sql_names() -> list[str]:
