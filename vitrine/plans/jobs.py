@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators import approx, upsert
 from vitrine.operators import customers as cust
 from vitrine.operators import facts, kpi, products, sales
 from vitrine.operators import forecast as fc
@@ -19,6 +20,7 @@ from vitrine.operators import risk as rk
 from vitrine.operators import timeseries as ts
 from vitrine.plans.catalog import Catalog
 from vitrine.sources import reviews as review_source
+from vitrine.streaming import jobs as streams
 from vitrine.sources.exports import load_exports as store_exports
 from vitrine.sources.exports import replace_table
 
@@ -401,3 +403,77 @@ def category_complaints(spark, tables_dir):
 def review_digest(spark, tables_dir):
     cat = _cat(spark, tables_dir)
     return rt.review_digest(cat.raw("search_requests"), _fallback_hits(cat))
+
+
+# Approximate aggregates ----------------------------------------------------
+
+def approx_distinct_buyers_by_month(spark, tables_dir):
+    return approx.approx_distinct_buyers_by_month(_cat(spark, tables_dir).order_facts())
+
+
+def approx_delivery_quantiles_by_state(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return approx.approx_delivery_quantiles_by_state(cat.current_orders(), cat.raw("shop_customers"))
+
+
+# Incremental tables --------------------------------------------------------
+
+def upsert_orders(spark, tables_dir):
+    """Merge the order export into the current-order table; a second
+    application of the same rows leaves it unchanged."""
+    cat = _cat(spark, tables_dir)
+    table = upsert.VersionedTable(spark, cat.path("upserted_orders"))
+    rows = cat.raw("shop_orders")
+    upsert.apply_order_batch(table, rows)
+    return upsert.apply_order_batch(table, rows)
+
+
+def upsert_order_facts(spark, tables_dir):
+    """Apply all raw rows as one batch, then the same rows again; the table
+    equals a full rebuild."""
+    cat = _cat(spark, tables_dir)
+    store = upsert.OrderFactStore(spark, cat.path("fact_store"), cat.raw("shop_customers"),
+                                  cat.raw("catalog_products"), cat.raw("sellers"),
+                                  cat.raw("category_names"))
+    batch = {n: cat.raw(n) for n in upsert.OrderFactStore.INPUTS}
+    store.apply(batch)
+    return store.apply(batch)
+
+
+# Streams -------------------------------------------------------------------
+
+def _stream_dirs(cat: Catalog, name: str) -> tuple[str, str]:
+    return cat.path(f"streams/{name}/checkpoint"), cat.path(f"streams/{name}/table")
+
+
+def stream_revenue_by_month(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    ck, out = _stream_dirs(cat, "revenue_by_month")
+    return streams.stream_revenue_by_month(spark, streams.export_glob(cat.source, "shop_orders"),
+                                           cat.raw("order_payments"), ck, out)
+
+
+def stream_late_delivery_alerts(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    ck, out = _stream_dirs(cat, "late_delivery_alerts")
+    return streams.stream_late_delivery_alerts(spark, streams.export_glob(cat.source, "shop_orders"), ck, out)
+
+
+def stream_review_import(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    ck, out = _stream_dirs(cat, "review_import")
+    return streams.stream_review_import(spark, streams.export_glob(cat.source, "order_reviews"), ck, out)
+
+
+def stream_search_answers(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    ck, out = _stream_dirs(cat, "search_answers")
+    return streams.stream_search_answers(spark, streams.export_glob(cat.source, "search_requests"),
+                                         _index(cat), ck, out)
+
+
+def stream_weekly_supply(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    ck, out = _stream_dirs(cat, "weekly_supply")
+    return streams.stream_weekly_supply(spark, streams.export_glob(cat.source, "order_lines"),
+                                        cat.current_orders(), ck, out)

@@ -50,6 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A local-mode application runs on one machine, whose disk is then the
+        # shared storage; a cluster must name its shared folder instead.
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="vitrine-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; vitrine needs a shared folder")
     return value.rstrip("/")
