@@ -43,11 +43,8 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | None = None,
         reader = reader.schema(text_schema)
     else:
         reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if schema is not None:
-        df = coerce_dates(df, [f.name for f in schema.fields
-                               if isinstance(f.dataType, (TimestampNTZType, TimestampType))])
-    return df
+    # Date-like columns (by name, or declared as timestamps) become timestamps.
+    return coerce_dates(reader.csv(path))
 
 
 def load_zipped_csv(spark: SparkSession, paths: str, member: str, schema: StructType) -> DataFrame:
@@ -76,7 +73,7 @@ def load_zipped_csv(spark: SparkSession, paths: str, member: str, schema: Struct
 
     files = spark.read.format("binaryFile").load(paths).select("content")
     raw = files.mapInPandas(extract, schema=text_schema)
-    return cast_to_schema(raw, schema)
+    return coerce_dates(cast_to_schema(raw, schema))
 
 
 def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -91,8 +88,11 @@ def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def date_like_columns(df: DataFrame) -> list[str]:
-    """Columns whose name contains 'date' or 'timestamp', in any case."""
-    return [c for c in df.columns if "date" in c.lower() or "timestamp" in c.lower()]
+    """Columns whose name contains 'date' or 'timestamp' (any case), or that
+    already hold timestamps."""
+    return [f.name for f in df.schema.fields
+            if "date" in f.name.lower() or "timestamp" in f.name.lower()
+            or isinstance(f.dataType, (TimestampNTZType, TimestampType))]
 
 
 def coerce_dates(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
