@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 import io
-import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,16 +125,12 @@ def normalize_missing(df: DataFrame) -> DataFrame:
 def replace_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """Overwrite the stored table at ``path`` with ``df`` and check it.
 
-    The rows sent are counted while writing (an observed metric of the same
-    job), the stored rows by reading the table back.  Returns one row:
-    table_name, expected, stored, ok.
+    The rows sent are counted from ``df``, the stored rows by reading the
+    table back.  Returns one row: table_name, expected, stored, ok.
     """
-    from pyspark.sql import Observation
-
     spark = df.sparkSession
-    obs = Observation(f"rows_sent_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    expected = int(obs.get["n"])
+    expected = df.count()
+    df.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path).count()
     return spark.createDataFrame(
         [(name or path.rstrip("/").split("/")[-1], expected, stored, expected == stored)],
