@@ -116,3 +116,10 @@ def test_model_save_and_load(spark, model_and_features, scratch):
     a = risk.holdout_predictions(feats, model).orderBy("order_id").collect()
     b = risk.holdout_predictions(feats, again).orderBy("order_id").collect()
     assert [r["risk_probability"] for r in a] == [r["risk_probability"] for r in b]
+
+
+def test_validate_records_types(spark):
+    df = spark.createDataFrame([("1", "12.5", "x"), ("2", "abc", None)], "id string, amount string, label string")
+    got = {r["id"]: r["errors"] for r in risk.validate_records(
+        df, {"amount": "double", "label": "string", "absent": "int"}, "id").collect()}
+    assert got == {"1": ["absent"], "2": ["amount", "label", "absent"]}

@@ -42,8 +42,13 @@ def current_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with repeated (order_id, order_item_id) rows counted once."""
-    return lines.dropDuplicates(["order_id", "order_item_id"])
+    """Order lines with repeated (order_id, order_item_id) rows counted once.
+
+    Lines are hash-partitioned on order_id first: that placement satisfies the
+    de-duplication and every later join or roll-up by order, so the line
+    table is shuffled once.
+    """
+    return lines.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
 
 
 def delivery_delay(delivered, estimated):
@@ -107,8 +112,9 @@ def line_rollup(item_facts: DataFrame) -> DataFrame:
 
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
-    """Per order: total of distinct (order_id, payment_sequential) payments."""
-    return (payments.dropDuplicates(["order_id", "payment_sequential"])
+    """Per order: total of distinct (order_id, payment_sequential) payments
+    (one shuffle on order_id serves the de-duplication and the sum)."""
+    return (payments.repartition("order_id").dropDuplicates(["order_id", "payment_sequential"])
             .groupBy("order_id").agg(F.sum(money("payment_value")).alias("payment_sum")))
 
 

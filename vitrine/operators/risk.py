@@ -54,7 +54,8 @@ def delay_features(order_facts: DataFrame, item_facts: DataFrame, products: Data
                   .alias("pct_same_state"),
                   F.avg("product_weight_g").alias("avg_product_weight_g"),
                   F.max("product_weight_g").alias("max_product_weight_g")))
-    pays = (payments.dropDuplicates(["order_id", "payment_sequential"]).groupBy("order_id")
+    pays = (payments.repartition("order_id").dropDuplicates(["order_id", "payment_sequential"])
+            .groupBy("order_id")
             .agg(F.max("payment_installments").alias("n_payment_installments_max"),
                  F.max(F.when(F.col("payment_type") == "voucher", 1).otherwise(0))
                  .alias("has_voucher")))
@@ -73,12 +74,31 @@ def delay_features(order_facts: DataFrame, item_facts: DataFrame, products: Data
         F.month("order_purchase_timestamp").cast("int").alias("order_month"), "is_late")
 
 
+def validate_records(df: DataFrame, required: dict[str, str], key: str) -> DataFrame:
+    """Check required typed fields of every row.
+
+    ``required`` maps field names, in reporting order, to Spark SQL types.  A
+    field is in error when it is missing, null, or does not convert to its
+    type.  Returns key, valid and errors (field names in order).
+    """
+    flags = []
+    for name, type_name in required.items():
+        if name not in df.columns:
+            flags.append(F.lit(name))
+        else:
+            flags.append(F.when(F.col(name).try_cast(type_name).isNull(), F.lit(name)))
+    errors = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return df.select(key, (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
+
+
+# Types of the scoring fields, as the risk model reads them.
+REQUIRED_TYPES = {f: ("string" if f in ("category", "customer_state") else "double")
+                  for f in REQUIRED_FIELDS}
+
+
 def validate_delay_features(features: DataFrame) -> DataFrame:
     """errors: names of null required fields, in field order; valid when none."""
-    flags = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS])
-    errors = F.filter(flags, lambda x: x.isNotNull())
-    return features.select("order_id", (F.size(errors) == 0).alias("valid"),
-                           errors.alias("errors"))
+    return validate_records(features, REQUIRED_TYPES, "order_id")
 
 
 def valid_features(features: DataFrame) -> DataFrame:

@@ -477,3 +477,9 @@ def stream_weekly_supply(spark, tables_dir):
     ck, out = _stream_dirs(cat, "weekly_supply")
     return streams.stream_weekly_supply(spark, streams.export_glob(cat.source, "order_lines"),
                                         cat.current_orders(), ck, out)
+
+
+def embed_reviews(spark, tables_dir):
+    """The review corpus with hashed-token vectors computed on the executors."""
+    cat = _cat(spark, tables_dir)
+    return rt.embed_reviews(rt.review_corpus(cat.reviews(), cat.order_facts()))
