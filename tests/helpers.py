@@ -16,11 +16,3 @@ def export(spark, name: str, rows: list[dict]):
     schema = EXPORT_SCHEMAS[name]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
-
-
-def write_folder(spark, folder: str, tables: dict[str, list[dict]]) -> str:
-    """Write every export (empty when not given) as ``<folder>/<name>.parquet``."""
-    for name in EXPORT_SCHEMAS:
-        export(spark, name, tables.get(name, [])).coalesce(1).write.mode("overwrite").parquet(
-            f"{folder}/{name}.parquet")
-    return folder

@@ -177,12 +177,12 @@ class DelayModel:
 
     def save(self, path: str) -> None:
         spark = self.category_codes.sparkSession
-        self.forest.write().overwrite().save(f"{path}/forest")
-        self.calibration.write().overwrite().save(f"{path}/calibration")
-        self.category_codes.write.mode("overwrite").parquet(f"{path}/category_codes")
-        self.state_codes.write.mode("overwrite").parquet(f"{path}/state_codes")
+        self.forest.save(f"{path}/forest")
+        self.calibration.save(f"{path}/calibration")
+        self.category_codes.write.mode("errorifexists").parquet(f"{path}/category_codes")
+        self.state_codes.write.mode("errorifexists").parquet(f"{path}/state_codes")
         spark.createDataFrame([(json.dumps(MODEL_FEATURES),)], "features string") \
-            .write.mode("overwrite").json(f"{path}/features")
+            .write.mode("errorifexists").json(f"{path}/features")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayModel":

@@ -55,7 +55,7 @@ class Catalog:
             if name not in self._stored:
                 df = build()
                 path = self.path(name)
-                df.write.mode("overwrite").parquet(path)
+                df.write.mode("errorifexists").parquet(path)
                 self._stored[name] = path
             return self.spark.read.parquet(self._stored[name])
 

@@ -22,7 +22,7 @@ from vitrine.plans.catalog import Catalog
 from vitrine.sources import reviews as review_source
 from vitrine.streaming import jobs as streams
 from vitrine.sources.exports import load_exports as store_exports
-from vitrine.sources.exports import replace_table
+from vitrine.sources.exports import read_table, replace_table
 
 
 def _cat(spark: SparkSession, tables_dir: str) -> Catalog:
@@ -45,7 +45,7 @@ def import_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = replace_table(kept, path, "order_reviews").first()
     if not report["ok"]:
         raise RuntimeError(f"stored review rows differ: {report}")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def parse_review_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def _shares(cat: Catalog) -> DataFrame:
 def _growth_model(cat: Catalog):
     def build(path):
         model, holdout = fc.fit_growth_model(_panel(cat), seed=0)
-        model.write().overwrite().save(path)
+        model.save(path)
         return model, holdout
     return cat.fitted("growth", build)
 
@@ -372,7 +372,7 @@ def build_review_index(spark, tables_dir):
     report = replace_table(built, path, "review_index").first()
     if not report["ok"]:
         raise RuntimeError(f"stored index rows differ: {report}")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def search_reviews(spark, tables_dir):

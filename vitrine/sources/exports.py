@@ -4,7 +4,7 @@
 * ``load_csv`` / ``load_zipped_csv``: the same exports shipped as CSV, plain or
   inside ZIP archives.
 * ``coerce_dates`` / ``normalize_missing``: the cleaning applied on load.
-* ``replace_table``: overwrite a stored table and check the stored row count.
+* ``replace_table``: store a new version of a table and check the stored row count.
 * ``load_exports``: all of the above for the seven raw exports.
 """
 
@@ -123,20 +123,36 @@ def normalize_missing(df: DataFrame) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """Overwrite the stored table at ``path`` with ``df`` and check it.
+    """Replace the stored table at ``path`` with ``df`` and check it.
 
-    The rows sent are counted from ``df``, the stored rows by reading the
-    table back.  Returns one row: table_name, expected, stored, ok.
+    The table is versioned (see ``VersionedTable``): the new rows become the
+    next version and earlier versions stay on storage untouched.  The rows
+    sent are counted from ``df``, the stored rows by reading the committed
+    version back.  Returns one row: table_name, expected, stored, ok.
     """
+    from vitrine.operators.upsert import VersionedTable
+
     spark = df.sparkSession
+    table = VersionedTable(spark, path)
     expected = df.count()
-    df.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path).count()
+    version = table.next_version()
+    table.commit(df, version)
+    stored = table.read(version).count()
     return spark.createDataFrame(
         [(name or path.rstrip("/").split("/")[-1], expected, stored, expected == stored)],
         "table_name string, expected bigint, stored bigint, ok boolean")
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table stored by ``replace_table``."""
+    from vitrine.operators.upsert import VersionedTable
+
+    df = VersionedTable(spark, path).read()
+    if df is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    return df
+
+
 def load_exports(spark: SparkSession, source_folder: str, target_folder: str,
                  tables: list[str] | None = None) -> DataFrame:
     """Store every raw export whole below ``target_folder`` and report row counts.
