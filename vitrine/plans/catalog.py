@@ -49,11 +49,17 @@ class Catalog:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def stored(self, name: str, build) -> DataFrame:
-        """Build table ``name`` once, store it and return the stored copy."""
+    def stored(self, name: str, build, sort_by: str | None = None) -> DataFrame:
+        """Build table ``name`` once, store it and return the stored copy.
+
+        ``sort_by`` orders rows within each file, so Parquet row-group
+        statistics let range filters on that column skip data.
+        """
         with self._lock:
             if name not in self._stored:
                 df = build()
+                if sort_by:
+                    df = df.sortWithinPartitions(sort_by)
                 path = self.path(name)
                 df.write.mode("errorifexists").parquet(path)
                 self._stored[name] = path
@@ -73,12 +79,14 @@ class Catalog:
     def item_facts(self) -> DataFrame:
         return self.stored("item_facts", lambda: facts.build_item_facts(
             self.raw("order_lines"), self.raw("shop_orders"), self.raw("catalog_products"),
-            self.raw("sellers"), self.raw("shop_customers"), self.raw("category_names")))
+            self.raw("sellers"), self.raw("shop_customers"), self.raw("category_names")),
+            sort_by="order_purchase_timestamp")
 
     def order_facts(self) -> DataFrame:
         return self.stored("order_facts", lambda: facts.build_order_facts(
             self.raw("shop_orders"), self.raw("shop_customers"), self.item_facts(),
-            self.raw("order_payments"), self.raw("order_reviews")))
+            self.raw("order_payments"), self.raw("order_reviews")),
+            sort_by="order_purchase_timestamp")
 
     def reviews(self) -> DataFrame:
         return self.stored("reviews", lambda: review_source.clean_reviews(self.raw("order_reviews")))

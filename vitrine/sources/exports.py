@@ -154,17 +154,22 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_exports(spark: SparkSession, source_folder: str, target_folder: str,
-                 tables: list[str] | None = None) -> DataFrame:
+                 tables: list[str] | None = None, parallel: int = 4) -> DataFrame:
     """Store every raw export whole below ``target_folder`` and report row counts.
 
     Date-like columns become timestamps (bad values null), NaN becomes null;
-    rows are neither deduplicated nor filtered.
+    rows are neither deduplicated nor filtered.  The tables are independent,
+    so up to ``parallel`` of them are stored as concurrent Spark jobs.
     """
-    reports = []
-    for name in tables or LOADED_EXPORTS:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def store(name: str) -> DataFrame:
         df = normalize_missing(coerce_dates(read_export(spark, source_folder, name)))
-        reports.append(replace_table(df, f"{target_folder.rstrip('/')}/{name}", name))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        return replace_table(df, f"{target_folder.rstrip('/')}/{name}", name)
+
+    names = tables or LOADED_EXPORTS
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        reports = list(pool.map(store, names))
+    # Each report is one small local row; combine them in table order.
+    rows = [tuple(r.first()) for r in reports]
+    return spark.createDataFrame(rows, "table_name string, expected bigint, stored bigint, ok boolean")
