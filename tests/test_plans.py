@@ -31,3 +31,9 @@ def test_scan_reads_only_needed_columns(spark, tables):
 def test_no_pairwise_joins(spark, tables, name):
     text = plan(getattr(jobs, name)(spark, tables))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["sample_positive_reviews", "best_category_by_season"])
+def test_group_top_k_limits_before_the_shuffle(spark, tables, name):
+    text = plan(getattr(jobs, name)(spark, tables))
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -227,7 +227,7 @@ def fit_delay_model(features: DataFrame, seed: int = 0, calibration_share: float
     forest = Pipeline(stages=[
         VectorAssembler(inputCols=[f"f_{n}" for n in MODEL_FEATURES], outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                               numTrees=100, maxDepth=8, minInstancesPerNode=5, maxBins=64,
+                               numTrees=60, maxDepth=8, minInstancesPerNode=5, maxBins=64,
                                predictionCol="forest_prediction", seed=seed)]).fit(fit_part)
     scored = forest.transform(cal_part).withColumn("raw_score", vector_to_array("probability")[1])
     calibration = IsotonicRegression(featuresCol="raw_score", labelCol="label",

@@ -49,92 +49,113 @@ def import_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_review_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review export row for row with its two text dates parsed (bad values null)."""
     return review_source.parse_review_dates(_cat(spark, tables_dir).raw("order_reviews"))
 
 
 def build_order_item_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored order-line fact table."""
     return _cat(spark, tables_dir).item_facts()
 
 
 def build_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored order fact table."""
     return _cat(spark, tables_dir).order_facts()
 
 
 def scope_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order facts in the default dashboard scope (purchased before the cutoff)."""
     return facts.scope_orders(_cat(spark, tables_dir).order_facts())
 
 
 # Dashboard KPIs ------------------------------------------------------------
 
 def kpi_summary(spark, tables_dir):
+    """Orders, revenue and average order value over all orders."""
     return kpi.kpi_summary(_cat(spark, tables_dir).order_facts())
 
 
 def revenue_by_month(spark, tables_dir):
+    """Revenue per purchase month over all orders."""
     return kpi.revenue_by_month(_cat(spark, tables_dir).order_facts())
 
 
 def revenue_last_week(spark, tables_dir):
+    """Revenue and orders of the latest week with orders before the cutoff."""
     return kpi.revenue_last_week(_cat(spark, tables_dir).order_facts())
 
 
 def revenue_weeks_ago(spark, tables_dir):
+    """Revenue and orders of the n-th latest non-empty week, n = 0..104."""
     return kpi.revenue_weeks_ago(_cat(spark, tables_dir).order_facts())
 
 
 def executive_metrics(spark, tables_dir):
+    """Scoped GMV, on-time rate, average review score and freight ratio."""
     return kpi.executive_metrics(_cat(spark, tables_dir).order_facts())
 
 
 def month_over_month(spark, tables_dir):
+    """Revenue and on-time change between the two latest months with orders."""
     return kpi.month_over_month(_cat(spark, tables_dir).order_facts())
 
 
 def dashboard_metrics(spark, tables_dir):
+    """The dashboard row: scoped KPIs with their month-over-month trends."""
     return kpi.dashboard_metrics(_cat(spark, tables_dir).order_facts())
 
 
 def executive_metrics_by_state(spark, tables_dir):
+    """The scoped KPIs of every customer state in one pass."""
     return kpi.executive_metrics_by_state(_cat(spark, tables_dir).order_facts())
 
 
 def risk_orders(spark, tables_dir):
+    """Late orders in scope, worst delay first (50 rows)."""
     return kpi.risk_orders(_cat(spark, tables_dir).order_facts())
 
 
 def top_categories(spark, tables_dir):
+    """Top ten native categories by price plus freight."""
     return kpi.top_categories(_cat(spark, tables_dir).item_facts())
 
 
 # Sales and products --------------------------------------------------------
 
 def sales_metrics(spark, tables_dir):
+    """Margin, freight ratio and same-state share of lines before the cutoff."""
     return sales.sales_metrics(_cat(spark, tables_dir).item_facts())
 
 
 def revenue_by_state(spark, tables_dir):
+    """Top ten customer states by line revenue before the cutoff."""
     return sales.revenue_by_state(_cat(spark, tables_dir).item_facts())
 
 
 def top_sellers(spark, tables_dir):
+    """Top ten sellers by line revenue before the cutoff."""
     return sales.top_sellers(_cat(spark, tables_dir).item_facts())
 
 
 def best_category_by_season(spark, tables_dir):
+    """Best English category of each southern season."""
     return sales.best_category_by_season(_cat(spark, tables_dir).item_facts())
 
 
 def seller_scorecard(spark, tables_dir):
+    """Per-seller volume, revenue, late share and review score."""
     cat = _cat(spark, tables_dir)
     return sales.seller_scorecard(cat.item_facts(), cat.order_facts())
 
 
 def category_scorecard(spark, tables_dir):
+    """The fifteen busiest native categories with margin, freight, delay and bad-review share."""
     cat = _cat(spark, tables_dir)
     return products.category_scorecard(cat.item_facts(), cat.order_facts())
 
 
 def sample_positive_reviews(spark, tables_dir):
+    """Three seeded positive comments per English category."""
     cat = _cat(spark, tables_dir)
     return products.sample_positive_reviews(cat.reviews(), cat.item_facts())
 
@@ -147,10 +168,12 @@ PROFILE_AS_OF = "2018-10-01 00:00:00"
 
 
 def customers_by_state(spark, tables_dir):
+    """Top ten states by customer records with their share."""
     return cust.customers_by_state(_cat(spark, tables_dir).raw("shop_customers"))
 
 
 def rfm(spark, tables_dir):
+    """Recency, frequency and monetary value per person (as of 2018-09-01)."""
     return _rfm(_cat(spark, tables_dir), SEGMENT_AS_OF)
 
 
@@ -172,18 +195,22 @@ def _segment_table(cat: Catalog) -> DataFrame:
 
 
 def fit_segments(spark, tables_dir):
+    """Size and mean raw profile of the four fitted segments."""
     return cust.fit_segments(_segment_table(_cat(spark, tables_dir)))
 
 
 def segment_customers(spark, tables_dir):
+    """Every person with segment and RFM values (the stored segment table)."""
     return _segment_table(_cat(spark, tables_dir))
 
 
 def segment_label_map(spark, tables_dir):
+    """Most frequent segment name per cluster of the segment table."""
     return cust.segment_label_map(_segment_table(_cat(spark, tables_dir)))
 
 
 def assign_segments(spark, tables_dir):
+    """Profiles as of 2018-10-01 scored with the fitted segmentation."""
     cat = _cat(spark, tables_dir)
     table = _segment_table(cat)
     return cust.assign_segments(_rfm(cat, PROFILE_AS_OF), _segment_model(cat),
@@ -191,10 +218,12 @@ def assign_segments(spark, tables_dir):
 
 
 def segment_summary(spark, tables_dir):
+    """Size, mean profile and share of each named segment."""
     return cust.segment_summary(_segment_table(_cat(spark, tables_dir)))
 
 
 def lookup_segments(spark, tables_dir):
+    """Segment and RFM look-up for every known person."""
     cat = _cat(spark, tables_dir)
     return cust.lookup_segments(cat.raw("shop_customers"), _segment_table(cat))
 
@@ -202,14 +231,17 @@ def lookup_segments(spark, tables_dir):
 # Weekly series -------------------------------------------------------------
 
 def weekly_revenue(spark, tables_dir):
+    """Zero-filled weekly revenue and orders, partial edge weeks dropped."""
     return ts.weekly_revenue(_cat(spark, tables_dir).order_facts())
 
 
 def weekly_supply(spark, tables_dir):
+    """Distinct active sellers and products per week."""
     return ts.weekly_supply(_cat(spark, tables_dir).item_facts())
 
 
 def weekly_features(spark, tables_dir):
+    """The stored weekly forecasting feature table."""
     cat = _cat(spark, tables_dir)
     return cat.stored("weekly_features", lambda: ts.weekly_features(
         ts.weekly_revenue(cat.order_facts()), ts.weekly_supply(cat.item_facts())))
@@ -238,16 +270,19 @@ def _growth_model(cat: Catalog):
 
 
 def category_month_panel(spark, tables_dir):
+    """The stored category x month revenue panel (and its last-known table)."""
     cat = _cat(spark, tables_dir)
     _last_known(cat)
     return _panel(cat)
 
 
 def category_state_share(spark, tables_dir):
+    """The stored state shares of each grouped category's revenue."""
     return _shares(_cat(spark, tables_dir))
 
 
 def forecast_categories(spark, tables_dir):
+    """Grouped categories known to the forecast, in code order."""
     return fc.forecast_categories(_cat(spark, tables_dir).item_facts())
 
 
@@ -261,11 +296,13 @@ def fit_growth_model(spark, tables_dir):
 
 
 def resolve_categories(spark, tables_dir):
+    """Requested category names resolved to a forecast group."""
     cat = _cat(spark, tables_dir)
     return fc.resolve_categories(cat.raw("search_requests"), fc.category_groups(cat.item_facts()))
 
 
 def next_month_features(spark, tables_dir):
+    """Each group's last known month rolled forward one month."""
     return fc.next_month_features(_last_known(_cat(spark, tables_dir)))
 
 
@@ -277,10 +314,12 @@ def _forecast(cat: Catalog, keep_unrounded=False):
 
 
 def forecast_category_revenue(spark, tables_dir):
+    """Next-month revenue forecast per requested category."""
     return _forecast(_cat(spark, tables_dir))
 
 
 def allocate_forecast(spark, tables_dir):
+    """The stored state split of every category forecast."""
     cat = _cat(spark, tables_dir)
     states = [r["customer_state"] for r in cat.raw("shop_customers").select("customer_state")
               .filter(F.col("customer_state").isNotNull()).distinct().collect()]
@@ -304,10 +343,12 @@ def _delay_model(cat: Catalog) -> rk.DelayModel:
 
 
 def delay_features(spark, tables_dir):
+    """The stored per-order features of the late-delivery model."""
     return _delay_features(_cat(spark, tables_dir))
 
 
 def validate_delay_features(spark, tables_dir):
+    """Validity of every feature row; invalid rows go to a quarantine table."""
     cat = _cat(spark, tables_dir)
     checked = cat.stored("delay_feature_checks", lambda: rk.validate_delay_features(_delay_features(cat)))
     cat.stored("delay_feature_quarantine", lambda: _delay_features(cat).join(
@@ -316,6 +357,7 @@ def validate_delay_features(spark, tables_dir):
 
 
 def encode_labels(spark, tables_dir):
+    """Category and state codes of every feature row, learned from training rows."""
     cat = _cat(spark, tables_dir)
     feats = _delay_features(cat)
     train = rk.training_rows(feats)
@@ -324,16 +366,19 @@ def encode_labels(spark, tables_dir):
 
 
 def fit_delay_model(spark, tables_dir):
+    """Holdout probabilities of the fitted, calibrated late-delivery model."""
     cat = _cat(spark, tables_dir)
     return rk.holdout_predictions(_delay_features(cat), _delay_model(cat))
 
 
 def delay_top_factors(spark, tables_dir):
+    """The model's three most important features."""
     factors = rk.delay_top_factors(_delay_model(_cat(spark, tables_dir)))
     return spark.createDataFrame([(i + 1, f) for i, f in enumerate(factors)], "rank int, feature string")
 
 
 def score_delay_risk(spark, tables_dir):
+    """Risk probability, band and top factors of every open order."""
     cat = _cat(spark, tables_dir)
     model = _delay_model(cat)
     return rk.score_delay_risk(_delay_features(cat), cat.current_orders(), model,
@@ -341,17 +386,20 @@ def score_delay_risk(spark, tables_dir):
 
 
 def what_if_delay_risk(spark, tables_dir):
+    """Risk of a default order for every known category and state."""
     cat = _cat(spark, tables_dir)
     return rk.what_if_delay_risk(_delay_features(cat), _delay_model(cat))
 
 
 def late_count_interval(spark, tables_dir):
+    """Simulated spread of late open orders per customer state."""
     cat = _cat(spark, tables_dir)
     p = rk.stand_in_probabilities(cat.order_facts(), cat.current_orders())
     return rk.late_count_interval(p, ["customer_state"], n_trials=10000, seed=0)
 
 
 def late_count_interval_normal(spark, tables_dir):
+    """Closed-form spread of late open orders per customer state."""
     cat = _cat(spark, tables_dir)
     p = rk.stand_in_probabilities(cat.order_facts(), cat.current_orders())
     return rk.late_count_interval_normal(p, ["customer_state"])
@@ -365,6 +413,7 @@ def _index(cat: Catalog) -> DataFrame:
 
 
 def build_review_index(spark, tables_dir):
+    """Replace the stored review index (corpus rows with their vectors) and check it."""
     cat = _cat(spark, tables_dir)
     built = rt.build_review_index(rt.review_corpus(cat.reviews(), cat.order_facts()),
                                   cat.raw("review_vectors"))
@@ -376,6 +425,7 @@ def build_review_index(spark, tables_dir):
 
 
 def search_reviews(spark, tables_dir):
+    """Five nearest filtered reviews per search request."""
     cat = _cat(spark, tables_dir)
     return rt.search_reviews(_index(cat), cat.raw("search_requests"), k=5)
 
@@ -386,21 +436,25 @@ def _fallback_hits(cat: Catalog) -> DataFrame:
 
 
 def search_with_fallback(spark, tables_dir):
+    """Search with the category relaxed when it finds nothing (stored hits)."""
     return _fallback_hits(_cat(spark, tables_dir))
 
 
 def approx_search_reviews(spark, tables_dir):
+    """Approximate five-nearest search over inverted-file cells."""
     cat = _cat(spark, tables_dir)
     return rt.approx_search_reviews(_index(cat), cat.raw("search_requests"), k=5)
 
 
 def category_complaints(spark, tables_dir):
+    """The eight comments nearest a complaint probe, per index category."""
     cat = _cat(spark, tables_dir)
     index = _index(cat)
     return rt.category_complaints(index, rt.complaint_probe(index), k=8, max_score=2)
 
 
 def review_digest(spark, tables_dir):
+    """One quoted answer block per search request."""
     cat = _cat(spark, tables_dir)
     return rt.review_digest(cat.raw("search_requests"), _fallback_hits(cat))
 
@@ -408,10 +462,12 @@ def review_digest(spark, tables_dir):
 # Approximate aggregates ----------------------------------------------------
 
 def approx_distinct_buyers_by_month(spark, tables_dir):
+    """Orders and approximate distinct buyers per month."""
     return approx.approx_distinct_buyers_by_month(_cat(spark, tables_dir).order_facts())
 
 
 def approx_delivery_quantiles_by_state(spark, tables_dir):
+    """Approximate median and 90th percentile delivery days per state."""
     cat = _cat(spark, tables_dir)
     return approx.approx_delivery_quantiles_by_state(cat.current_orders(), cat.raw("shop_customers"))
 
@@ -447,6 +503,7 @@ def _stream_dirs(cat: Catalog, name: str) -> tuple[str, str]:
 
 
 def stream_revenue_by_month(spark, tables_dir):
+    """Monthly revenue kept current from the order export read as a stream."""
     cat = _cat(spark, tables_dir)
     ck, out = _stream_dirs(cat, "revenue_by_month")
     return streams.stream_revenue_by_month(spark, streams.export_glob(cat.source, "shop_orders"),
@@ -454,18 +511,21 @@ def stream_revenue_by_month(spark, tables_dir):
 
 
 def stream_late_delivery_alerts(spark, tables_dir):
+    """Late-delivery alerts kept current from the order export stream."""
     cat = _cat(spark, tables_dir)
     ck, out = _stream_dirs(cat, "late_delivery_alerts")
     return streams.stream_late_delivery_alerts(spark, streams.export_glob(cat.source, "shop_orders"), ck, out)
 
 
 def stream_review_import(spark, tables_dir):
+    """The review table upserted from the review export stream."""
     cat = _cat(spark, tables_dir)
     ck, out = _stream_dirs(cat, "review_import")
     return streams.stream_review_import(spark, streams.export_glob(cat.source, "order_reviews"), ck, out)
 
 
 def stream_search_answers(spark, tables_dir):
+    """Search answers appended as requests stream in."""
     cat = _cat(spark, tables_dir)
     ck, out = _stream_dirs(cat, "search_answers")
     return streams.stream_search_answers(spark, streams.export_glob(cat.source, "search_requests"),
@@ -473,6 +533,7 @@ def stream_search_answers(spark, tables_dir):
 
 
 def stream_weekly_supply(spark, tables_dir):
+    """Weekly active sellers and products kept current from the line stream."""
     cat = _cat(spark, tables_dir)
     ck, out = _stream_dirs(cat, "weekly_supply")
     return streams.stream_weekly_supply(spark, streams.export_glob(cat.source, "order_lines"),
