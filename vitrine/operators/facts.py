@@ -44,11 +44,11 @@ def current_orders(orders: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Order lines with repeated (order_id, order_item_id) rows counted once.
 
-    Lines are hash-partitioned on order_id first: that placement satisfies the
-    de-duplication and every later join or roll-up by order, so the line
-    table is shuffled once.
+    The de-duplication is an aggregate whose partial step runs before the
+    shuffle, so even a group of copies holding a large share of the rows is
+    reduced to one row per input partition before it moves.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    return lines.dropDuplicates(["order_id", "order_item_id"])
 
 
 def delivery_delay(delivered, estimated):
@@ -112,9 +112,10 @@ def line_rollup(item_facts: DataFrame) -> DataFrame:
 
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
-    """Per order: total of distinct (order_id, payment_sequential) payments
-    (one shuffle on order_id serves the de-duplication and the sum)."""
-    return (payments.repartition("order_id").dropDuplicates(["order_id", "payment_sequential"])
+    """Per order: total of distinct (order_id, payment_sequential) payments.
+
+    Copies are dropped map-side first (see ``distinct_lines``)."""
+    return (payments.dropDuplicates(["order_id", "payment_sequential"])
             .groupBy("order_id").agg(F.sum(money("payment_value")).alias("payment_sum")))
 
 
