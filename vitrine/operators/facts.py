@@ -58,7 +58,7 @@ def delivery_delay(delivered, estimated):
 
 def build_item_facts(lines: DataFrame, orders: DataFrame, products: DataFrame,
                      sellers: DataFrame, customers: DataFrame,
-                     category_names: DataFrame) -> DataFrame:
+                     category_names: DataFrame, orders_are_current: bool = False) -> DataFrame:
     """Order-line facts: each distinct line with order, customer, product,
     category and seller attributes, and derived money measures (unrounded).
 
@@ -67,8 +67,10 @@ def build_item_facts(lines: DataFrame, orders: DataFrame, products: DataFrame,
     joined by key and broadcast by adaptive execution when their measured size
     allows, and the skew-join rule splits a hot seller otherwise.  The category
     translation table is a fixed taxonomy and is always broadcast.
+    ``orders_are_current`` says that ``orders`` already holds one current row
+    per order (a stored current-order table).
     """
-    cur = current_orders(orders)
+    cur = orders if orders_are_current else current_orders(orders)
     order_dim = (cur.select("order_id", "customer_id", "order_purchase_timestamp",
                             "order_delivered_customer_date", "order_estimated_delivery_date")
                  .join(customers.select("customer_id", "customer_state"), "customer_id", "left"))
@@ -126,7 +128,8 @@ def review_rollup(reviews: DataFrame) -> DataFrame:
 
 
 def build_order_facts(orders: DataFrame, customers: DataFrame, item_facts: DataFrame,
-                      payments: DataFrame, reviews: DataFrame) -> DataFrame:
+                      payments: DataFrame, reviews: DataFrame,
+                      orders_are_current: bool = False) -> DataFrame:
     """Order facts: one row per order from its current export row.
 
     The four inputs are each aggregated by order_id before joining, so all

@@ -78,14 +78,15 @@ class Catalog:
 
     def item_facts(self) -> DataFrame:
         return self.stored("item_facts", lambda: facts.build_item_facts(
-            self.raw("order_lines"), self.raw("shop_orders"), self.raw("catalog_products"),
-            self.raw("sellers"), self.raw("shop_customers"), self.raw("category_names")),
+            self.raw("order_lines"), self.current_orders(), self.raw("catalog_products"),
+            self.raw("sellers"), self.raw("shop_customers"), self.raw("category_names"),
+            orders_are_current=True),
             sort_by="order_purchase_timestamp")
 
     def order_facts(self) -> DataFrame:
         return self.stored("order_facts", lambda: facts.build_order_facts(
-            self.raw("shop_orders"), self.raw("shop_customers"), self.item_facts(),
-            self.raw("order_payments"), self.raw("order_reviews")),
+            self.current_orders(), self.raw("shop_customers"), self.item_facts(),
+            self.raw("order_payments"), self.raw("order_reviews"), orders_are_current=True),
             sort_by="order_purchase_timestamp")
 
     def reviews(self) -> DataFrame:
