@@ -1,7 +1,5 @@
 """Fact tables and the review import built from small raw exports with odd rows."""
 
-import datetime as dt
-
 from helpers import export, ts
 
 from vitrine.operators import facts
