@@ -74,3 +74,11 @@ def test_load_exports_keeps_every_row(spark, data_root, scratch):
     raw = spark.read.parquet(f"{data_root}/odd/order_lines.parquet").count()
     assert rep["order_lines"]["expected"] == raw
     assert not math.isnan(rep["order_lines"]["stored"])
+
+
+def test_command_line_lists_every_job(capsys):
+    from vitrine.__main__ import job_names, main
+
+    assert "dashboard_metrics" in job_names() and "stream_revenue_by_month" in job_names()
+    assert main(["list"]) == 0
+    assert "dashboard_metrics" in capsys.readouterr().out
