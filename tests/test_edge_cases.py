@@ -122,3 +122,22 @@ def test_forecast_clamps_growth_and_allocates_by_share(spark):
     assert alloc[("toys", "SP")]["state_share"] == 0.0       # absent pair
     assert alloc[("garden", "AC")]["predicted_revenue_state"] == 0.0
     assert alloc[("toys", "AC")]["predicted_revenue_total"] == 100.0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from vitrine.functions.dates import month_start, parse_export_timestamp, week_start
+
+    # 00:30 on 15 October 2017 did not exist in Sao Paulo (clocks jumped to 01:00).
+    df = spark.createDataFrame([("2017-10-15 00:30:00",)], "s string").select(
+        parse_export_timestamp("s").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        r = df.select("t", month_start("t").alias("m"), week_start("t").alias("w"),
+                      F.hour("t").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r["t"] == dt.datetime(2017, 10, 15, 0, 30) and r["h"] == 0
+    assert (r["m"], r["w"]) == (D(2017, 10, 1), D(2017, 10, 9))
