@@ -37,3 +37,18 @@ def test_no_pairwise_joins(spark, tables, name):
 def test_group_top_k_limits_before_the_shuffle(spark, tables, name):
     text = plan(getattr(jobs, name)(spark, tables))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_small_dimensions_are_broadcast(spark, tables):
+    from pyspark.sql import functions as F
+
+    from vitrine.operators.common import join_dimension
+
+    facts = spark.range(100).withColumn("k", F.col("id") % 3)
+    dim = spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string")
+    assert "BroadcastHashJoin" in plan(join_dimension(facts, dim, "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan(join_dimension(facts, dim, "k", max_rows=1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

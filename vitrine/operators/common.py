@@ -36,3 +36,22 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .filter(F.col(rank_col) <= k))
+
+
+# Largest dimension projection (a key and one or two attributes) that is
+# broadcast to every task; about 100 bytes a row, so some 100 MB at the bound.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a dimension projection on ``key``.
+
+    The dimension is counted first: up to ``max_rows`` it is broadcast, so
+    the facts are not shuffled at all and a hot key (one seller on a third of
+    the lines) costs nothing extra; above that the join is a shuffle join,
+    where adaptive execution splits skewed partitions.
+    """
+    if dim.count() <= max_rows:
+        return facts.join(F.broadcast(dim), key, how)
+    return facts.join(dim, key, how)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import calendar_days
 from vitrine.functions.money import money
+from vitrine.operators.common import join_dimension
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp",
                  "order_approved_at", "order_delivered_carrier_date",
@@ -64,24 +65,24 @@ def build_item_facts(lines: DataFrame, orders: DataFrame, products: DataFrame,
 
     Orders are joined to customers first (a table the size of orders), so the
     line table is shuffled once on order_id; product and seller dimensions are
-    joined by key and broadcast by adaptive execution when their measured size
-    allows, and the skew-join rule splits a hot seller otherwise.  The category
+    joined by key through ``join_dimension``: broadcast when their counted size
+    is within a bound, otherwise shuffled with skew splitting.  The category
     translation table is a fixed taxonomy and is always broadcast.
     ``orders_are_current`` says that ``orders`` already holds one current row
     per order (a stored current-order table).
     """
     cur = orders if orders_are_current else current_orders(orders)
-    order_dim = (cur.select("order_id", "customer_id", "order_purchase_timestamp",
-                            "order_delivered_customer_date", "order_estimated_delivery_date")
-                 .join(customers.select("customer_id", "customer_state"), "customer_id", "left"))
+    order_dim = join_dimension(
+        cur.select("order_id", "customer_id", "order_purchase_timestamp",
+                   "order_delivered_customer_date", "order_estimated_delivery_date"),
+        customers.select("customer_id", "customer_state"), "customer_id")
     prod = (products.select("product_id", "product_category_name")
             .join(F.broadcast(category_names.select("product_category_name",
                                                     "product_category_name_english")),
                   "product_category_name", "left"))
-    d = (distinct_lines(lines)
-         .join(order_dim, "order_id", "left")
-         .join(prod, "product_id", "left")
-         .join(sellers.select("seller_id", "seller_state"), "seller_id", "left"))
+    d = join_dimension(join_dimension(distinct_lines(lines).join(order_dim, "order_id", "left"),
+                                      prod, "product_id"),
+                       sellers.select("seller_id", "seller_state"), "seller_id")
     price, freight = F.col("price"), F.col("freight_value")
     return d.select(
         "order_id", "order_item_id", "product_id", "seller_id", "seller_state", "customer_id",
@@ -136,8 +137,8 @@ def build_order_facts(orders: DataFrame, customers: DataFrame, item_facts: DataF
     joins run on co-partitioned keys without a further shuffle.
     """
     cur = current_orders(orders)
-    d = (cur.join(customers.select("customer_id", "customer_unique_id", "customer_state"),
-                  "customer_id", "left")
+    d = (join_dimension(cur, customers.select("customer_id", "customer_unique_id", "customer_state"),
+                        "customer_id")
          .join(line_rollup(item_facts), "order_id", "left")
          .join(payment_rollup(payments), "order_id", "left")
          .join(review_rollup(reviews), "order_id", "left"))
