@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import month_start
+from vitrine.operators.common import join_dimension
 
 
 def approx_distinct_buyers_by_month(order_facts: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -31,9 +32,10 @@ def approx_delivery_quantiles_by_state(current_orders: DataFrame, customers: Dat
     """
     days = (F.expr("timestampdiff(MICROSECOND, order_purchase_timestamp, order_delivered_customer_date)")
             .cast("double") / F.lit(86_400_000_000.0))
-    d = (current_orders.filter(F.col("order_purchase_timestamp").isNotNull()
-                               & F.col("order_delivered_customer_date").isNotNull())
-         .join(customers.select("customer_id", "customer_state"), "customer_id")
+    delivered = current_orders.filter(F.col("order_purchase_timestamp").isNotNull()
+                                      & F.col("order_delivered_customer_date").isNotNull())
+    d = (join_dimension(delivered, customers.select("customer_id", "customer_state"),
+                        "customer_id", how="inner")
          .filter(F.col("customer_state").isNotNull())
          .select("customer_state", days.alias("delivery_days")))
     q = F.percentile_approx("delivery_days", [0.5, 0.9], accuracy)

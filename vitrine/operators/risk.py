@@ -10,6 +10,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.common import join_dimension
+
 
 REQUIRED_FIELDS = ["total_price", "total_freight", "n_items", "n_unique_products",
                    "n_unique_sellers", "pct_same_state", "avg_product_weight_g",
@@ -44,8 +46,8 @@ def delay_features(order_facts: DataFrame, item_facts: DataFrame, products: Data
     then on co-partitioned keys.
     """
     weights = products.select("product_id", "product_weight_g")
-    lines = (item_facts.select("order_id", "product_id", "seller_id", "same_state_delivery")
-             .join(weights, "product_id", "left")
+    lines = (join_dimension(item_facts.select("order_id", "product_id", "seller_id",
+                                              "same_state_delivery"), weights, "product_id")
              .groupBy("order_id")
              .agg(F.countDistinct("product_id").alias("n_unique_products"),
                   F.countDistinct("seller_id").alias("n_unique_sellers"),
