@@ -313,6 +313,9 @@ def stand_in_probabilities(order_facts: DataFrame, current_orders: DataFrame) ->
                     F.coalesce(F.col("p_state"), F.lit(overall)).alias("p")))
 
 
+PROBABILITY_BINS = 10_000
+
+
 def clamp_trials(n: int) -> int:
     return max(1000, min(20000, int(n)))
 
@@ -322,19 +325,24 @@ def late_count_interval(scored: DataFrame, by: list[str], n_trials: int = 10000,
     """Simulated spread of the number of late orders per group.
 
     Orders are late independently, each with its own probability.  Orders are
-    first counted per (group, probability) - a map-side aggregate, so a large
-    group becomes at most one row per distinct probability - and each trial
-    then draws one binomial count per such row.  The trials of a group run in
-    one task on those few rows.  p10, median and p90 are the smallest counts
+    first counted per (group, probability bin) - a map-side aggregate, so a
+    large group becomes at most 10,001 rows - and each trial then draws one
+    binomial count per bin.  The trials of a group run in one task on those
+    rows.  p10, median and p90 are the smallest counts
     whose simulated cumulative share reaches 0.1, 0.5 and 0.9.
     """
     import numpy as np
     import pandas as pd
 
     trials = clamp_trials(n_trials)
-    buckets = (scored.groupBy(*by, p_col)
-               .agg(F.count(F.lit(1)).alias("m"))
-               .withColumn("p", F.least(F.greatest(F.col(p_col), F.lit(0.0)), F.lit(1.0))))
+    # Orders are binned by probability (10,000 bins), each bin drawing one
+    # binomial at its mean probability: the expected count stays exact, the
+    # variance changes by at most n x 1e-8, and a group never sends more than
+    # 10,001 rows to its task however many orders it has.
+    p = F.least(F.greatest(F.col(p_col), F.lit(0.0)), F.lit(1.0))
+    buckets = (scored.select(*by, p.alias("_p"))
+               .groupBy(*by, F.floor(F.col("_p") * PROBABILITY_BINS).alias("_bin"))
+               .agg(F.count(F.lit(1)).alias("m"), F.avg("_p").alias("p")))
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in scored.select(*by).schema.fields]
                        + ["n_orders_in_batch bigint", "avg_probability_pct double",
                           "p10 bigint", "median bigint", "p90 bigint"])
