@@ -82,3 +82,14 @@ def test_command_line_lists_every_job(capsys):
     assert "dashboard_metrics" in job_names() and "stream_revenue_by_month" in job_names()
     assert main(["list"]) == 0
     assert "dashboard_metrics" in capsys.readouterr().out
+
+
+def test_stored_exports_keep_types_and_rows(spark, data_root, scratch):
+    exports.load_exports(spark, f"{data_root}/odd", scratch, tables=["shop_orders", "order_lines"])
+    orders = exports.read_table(spark, f"{scratch}/shop_orders")
+    types = dict(orders.dtypes)
+    assert all(types[c] == "timestamp_ntz" for c in exports.date_like_columns(orders))
+    lines = exports.read_table(spark, f"{scratch}/order_lines")
+    raw = spark.read.parquet(f"{data_root}/odd/order_lines.parquet")
+    assert lines.count() == raw.count()
+    assert lines.filter(F.isnan("freight_value")).count() == 0
