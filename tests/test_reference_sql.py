@@ -8,7 +8,7 @@ from vitrine.plans import jobs
 from vitrine.plans.compare import duckdb_rows, same_rows
 from vitrine.plans.reference_sql import reference_sql, reference_sql_names
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
