@@ -50,8 +50,8 @@ class Vocabulary:
         return tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Load a tokenizer file, from local or shared storage."""
+def read_vocabulary(path: str) -> Vocabulary:
+    """Load a tokenizer file that the Spark driver can open; workers get it by broadcast."""
     with open(path, encoding="utf-8") as file:
         return Vocabulary(file.read())
 
@@ -213,7 +213,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000
     Every input row gives one row; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    vocabulary = read_vocabulary(spark, tokenizer)
+    vocabulary = read_vocabulary(tokenizer)
     encoding = vocabulary.encoding()
     words = frequent_pieces(docs, vocabulary, lexicon_size)
     name = publish(spark, build_lexicon((x.encode(), array("I", encoding.encode_ordinary(x)).tobytes()) for x in words))
@@ -245,7 +245,7 @@ def portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Texts from token ids: adds ``text`` to (doc_id, ids).  Bytes that are no UTF-8 become U+FFFD; null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(encoded.sparkSession, tokenizer))
+    shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.tokens.__getitem__

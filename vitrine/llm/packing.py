@@ -134,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     document's tokens before the piece and ``offset`` those before it in its sequence; ``ids`` are little-endian unsigned
     32-bit integers.  Rows that repeat a doc_id are packed each on their own.  An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, rules = encoder(shared)

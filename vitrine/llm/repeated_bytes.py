@@ -238,7 +238,13 @@ def _earlier(data: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, rank: n
     return masks
 
 
-def _remove(texts: pa.Table, answers: pa.Table) -> pa.Table:
+def _without_cut_characters(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Removes the rest of every character of which a byte is removed."""
+    first = np.flatnonzero((text & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(text)))) if len(text) else gone
+
+
+def _remove(texts: pa.Table, answers: pa.Table, whole_characters: bool) -> pa.Table:
     texts = in_order(texts)
     runs = _repeated_runs(texts, answers)
     lead, leader = _leaders(runs)
@@ -256,6 +262,8 @@ def _remove(texts: pa.Table, answers: pa.Table) -> pa.Table:
             np.add.at(cover, hit, 1)
             np.add.at(cover, hit + WIDTH, -1)
         gone = np.cumsum(cover)[:-1] > 0
+        if whole_characters:
+            gone = _without_cut_characters(text, gone)
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         edge = bounds[:-1][bounds[:-1] < len(text)]
@@ -269,7 +277,7 @@ def _remove(texts: pa.Table, answers: pa.Table) -> pa.Table:
                      "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Documents without the bytes that any earlier text of the corpus already holds.
 
     ``docs`` needs (doc_id, text); other columns are ignored.  Texts are compared as UTF-8.  A byte goes if a 100-byte
@@ -277,7 +285,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     overlaps included.  Matches stay within one document each and are judged on the input.
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept), one row per input row: ``n_spans`` counts the removed runs
-    and ``kept`` holds the remaining bytes, which may cut a character.  A null text counts as empty; rows that repeat a
+    and ``kept`` holds the remaining bytes, which may cut a character; with ``whole_characters`` the rest of a cut one
+    goes too, so that ``kept`` is UTF-8 again.  A null text counts as empty; rows that repeat a
     doc_id are ordered by text; an empty table gives an empty result.
     """
     texts, n_blocks = in_blocks(docs)
@@ -288,4 +297,4 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     second = (texts.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(_ask_runs(n_buckets), asked)
               .groupBy("bucket").applyInArrow(_answer_runs, _ANSWER))
     return (texts.groupBy("block").cogroup(first.union(second).groupBy("block"))
-            .applyInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+            .applyInArrow(lambda texts, answers: _remove(texts, answers, whole_characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
