@@ -55,6 +55,8 @@ def pieces(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def by_bucket(keys: np.ndarray, n_buckets: int) -> Iterator[tuple[int, slice]]:
     """The slices of sorted 64-bit keys that belong to each bucket, in bucket order."""
+    if not len(keys):
+        return
     buckets = ((keys >> np.uint64(40)) * np.uint64(n_buckets)) >> np.uint64(24)
     found, first = np.unique(buckets, return_index=True)
     for bucket, start, end in zip(found.tolist(), first.tolist(), [*first[1:].tolist(), len(keys)], strict=True):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -132,7 +133,9 @@ def find_personal(text: str) -> list[tuple[str, int, int, bool]]:
         known = {kind: [x[1:] for x in plain if x[0] == kind] for kind in KINDS}
         for kind, a, b in find_plain(traced.text):
             start, end = traced.starts[a], traced.ends[b - 1]
-            if text[start:end] != traced.text[a:b] and not any(start < y and x < end for x, y in known[kind]):
+            before = bisect_right(known[kind], start, key=lambda x: x[0])
+            inside = before and known[kind][before - 1][1] >= end
+            if text[start:end] != traced.text[a:b] and not inside:
                 found.append((kind, start, end, False))
     return sorted(found, key=lambda x: (KINDS.index(x[0]), x[1]))
 
@@ -141,7 +144,7 @@ def personal_spans(text: Column) -> Column:
     """Where a text holds personal data: an array of (kind, start, end, plain), by kind, then start.
 
     Positions count characters, the end exclusive.  ``plain`` marks identifiers found as written; the others are
-    disguised and overlap no plain one of their kind.  Null and empty texts give an empty array.
+    disguised and lie within no plain one of their kind.  Null and empty texts give an empty array.
     """
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:

@@ -45,15 +45,16 @@ def _depths(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         "conv_id", "message_id", "up", F.lit(1).cast("long").alias("depth"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total")), spark)
     jumps, most = [], state.count()
-    while not (jump := state.filter("up is not null").select("conv_id", "message_id", "up")).isEmpty():
+    while not (climbing := state.filter("up is not null")).isEmpty():  # messages that have reached their first one rest
         if 2 ** len(jumps) > most:
             raise ValueError("the replies of a conversation form a circle")
-        jumps.append(jump)
+        jumps.append(climbing.select("conv_id", "message_id", "up"))
         above = state.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
                              F.col("depth").alias("more"), F.col("total").alias("plus"))
-        state = stored(state.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total")), spark)
+        climbed = climbing.join(above, ["conv_id", "up"]).select(
+            "conv_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("plus")).alias("total"))
+        state = stored(state.filter("up is null").union(climbed), spark)
     return state, jumps
 
 
