@@ -169,4 +169,4 @@ def identified(text: Column, parser: CrossParser) -> Column:
     def identify(texts: pd.Series) -> pd.DataFrame:
         names, scores = shared.value.identify(texts.tolist())
         return pd.DataFrame({"lang": names, "score": scores})
-    return identify(F.coalesce(text, F.lit("")))
+    return identify.asNondeterministic()(F.coalesce(text, F.lit("")))  # so that a later filter does not call it again
