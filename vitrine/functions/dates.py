@@ -21,7 +21,7 @@ def month_start(c) -> Column:
 
 
 # Layout of date text in the review export.
-EXPORT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EXPORT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_export_timestamp(c) -> Column:

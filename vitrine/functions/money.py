@@ -33,8 +33,16 @@ def round_half_up(c, digits: int) -> Column:
     return F.round(_col(c), digits).cast("double")
 
 
+def exact_ratio(num, den, digits: int) -> Column:
+    """num / den of whole numbers, rounded once, half away from zero; null unless den is positive.
+
+    Computed on integers, so a quotient just below a half is never rounded up on the way.
+    """
+    n, d = _col(num).cast("decimal(38,0)"), _col(den).cast("decimal(38,0)")
+    steps = F.call_function("div", F.abs(n) * F.lit(2 * 10 ** digits) + d, F.when(d > 0, d * F.lit(2)))
+    return F.when(n < 0, -steps).otherwise(steps).cast("double") / F.lit(float(10 ** digits))
+
+
 def pct_of_counts(part, whole, digits: int = 1) -> Column:
     """100 * part / whole from integer counts, rounded exactly; null when whole is 0."""
-    num = (_col(part).cast("decimal(20,0)") * F.lit(100))
-    den = _col(whole).cast("decimal(20,0)")
-    return F.when(den > 0, F.round(num / den, digits)).cast("double")
+    return exact_ratio(_col(part).cast("decimal(38,0)") * F.lit(100), whole, digits)

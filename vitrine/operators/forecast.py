@@ -211,11 +211,8 @@ def forecast_category_revenue(resolved: DataFrame, next_rows: DataFrame, model,
 def allocate_forecast(forecast: DataFrame, shares: DataFrame, states: list[str]) -> DataFrame:
     """Split each category forecast over ``states`` by historical share (0 if absent).
 
-    ``states`` is the list of customer states: two-letter codes, so at most
-    676 values; every forecast row is expanded over it.
+    ``states`` is the list of customer states; every forecast row is expanded over it.
     """
-    if len(states) > 26 * 26:
-        raise ValueError("state codes are two letters; got more than 676 states")
     total = F.col("_total_unrounded" if "_total_unrounded" in forecast.columns
                   else "predicted_revenue_total")
     expanded = forecast.withColumn("state", F.explode(F.array(*[F.lit(s) for s in sorted(states)])))

@@ -271,19 +271,15 @@ def score_delay_risk(features: DataFrame, current_orders: DataFrame, model: Dela
         F.array(*[F.lit(f) for f in top_factors]).alias("top_factors"))
 
 
-def what_if_delay_risk(features: DataFrame, model: DelayModel, order_month: int = 11,
-                       max_pairs: int = 200_000) -> DataFrame:
+def what_if_delay_risk(features: DataFrame, model: DelayModel, order_month: int = 11) -> DataFrame:
     """Risk of a default order for every (category, state) pair seen in training.
 
-    The two label vocabularies are bounded (categories of the catalogue,
-    two-letter states), and their product is checked against ``max_pairs``
-    before it is generated from literal arrays.
+    The two label vocabularies are those of the fitted model: the catalogue's
+    categories and the customer states.
     """
     spark = features.sparkSession
     cats = [r["label"] for r in model.category_codes.select("label").collect()]
     states = [r["label"] for r in model.state_codes.select("label").collect()]
-    if len(cats) * len(states) > max_pairs:
-        raise ValueError("too many label pairs for a what-if matrix")
     base = spark.range(1).select(
         F.explode(F.array(*[F.lit(c) for c in sorted(cats)])).alias("category"))
     grid = base.select("category",

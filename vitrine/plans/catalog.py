@@ -6,11 +6,17 @@ reviews) once per source folder and Spark application.  Each derived table is
 written below the cluster's shared folder and read back, which also cuts the
 lineage of later jobs at a durable point: a lost executor re-reads stored
 files instead of recomputing the joins.
+
+Tables that jobs replace or update, and stream checkpoints, lie in the folder
+that ``store`` or the setting ``spark.vitrine.store`` names, in a place that
+depends on the source alone: a later application replaces, updates and resumes
+what an earlier one left there.  Without a store they last for one application.
 """
 
 from __future__ import annotations
 
 import threading
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +30,12 @@ _CATALOGS: dict[tuple[str, str], "Catalog"] = {}
 
 
 class Catalog:
-    def __init__(self, spark: SparkSession, source: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, source: str, store: str | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
-        self.root = root or new_run_dir(spark, "catalog")
+        self.run = new_run_dir(spark, "catalog")
+        store = store or spark.conf.get("spark.vitrine.store", None)
+        self.root = f"{store.rstrip('/')}/{sha256(self.source.encode()).hexdigest()[:16]}" if store else self.run
         self._stored: dict[str, str] = {}
         self._objects: dict[str, object] = {}
         self._lock = threading.RLock()
@@ -60,7 +68,7 @@ class Catalog:
                 df = build()
                 if sort_by:
                     df = df.sortWithinPartitions(sort_by)
-                path = self.path(name)
+                path = f"{self.run}/{name}"
                 df.write.mode("errorifexists").parquet(path)
                 self._stored[name] = path
             return self.spark.read.parquet(self._stored[name])
@@ -69,7 +77,7 @@ class Catalog:
         """Fit object ``name`` (a model) once; ``build(path)`` fits and saves it."""
         with self._lock:
             if name not in self._objects:
-                self._objects[name] = build(self.path(f"models/{name}"))
+                self._objects[name] = build(f"{self.run}/models/{name}")
             return self._objects[name]
 
     # Derived tables shared by many jobs.

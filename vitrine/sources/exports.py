@@ -107,7 +107,7 @@ def coerce_dates(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         elif types[c] == "date":
             out = out.withColumn(c, F.col(c).cast("timestamp_ntz"))
         else:
-            out = out.withColumn(c, parse_export_timestamp(F.col(c).cast("string")))
+            out = out.withColumn(c, F.col(c).cast("string").try_cast("timestamp_ntz"))
     return out
 
 
