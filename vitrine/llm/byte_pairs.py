@@ -160,6 +160,12 @@ class _Pieces(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def _known_pieces(name: str, rules: tiktoken.Encoding) -> _Pieces:
+    """A worker's pieces for one published lexicon, kept from task to task."""
+    return _Pieces(Lexicon(SparkFiles.get(name)), rules)
+
+
 def _splitter(vocabulary: Vocabulary):
     """A function from a text to its pieces, special strings as (id,)."""
     split = regex.compile(PATTERN).findall
@@ -221,7 +227,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rules = encoder(shared)
-        split, ids = _splitter(own), _Pieces(Lexicon(SparkFiles.get(name)), rules)
+        split, ids = _splitter(own), _known_pieces(name, rules)
         for batch in batches:
             for rows in portions(batch, "text"):
                 out = [b"".join([b"".join(map(ids.__getitem__, x)) if isinstance(x, list) else struct.pack("<I", own.special[x])
