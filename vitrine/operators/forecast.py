@@ -154,36 +154,37 @@ def growth_training_rows(panel: DataFrame) -> DataFrame:
             .withColumn("growth_ratio", F.col("revenue") / F.col("revenue_lag1")))
 
 
+def growth_regressor(seed: int = 0):
+    """An unfitted random forest for the growth ratio on the panel features."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=GROWTH_FEATURES, outputCol="features"),
+        RandomForestRegressor(featuresCol="features", labelCol="growth_ratio", predictionCol="prediction",
+                              numTrees=50, maxDepth=6, seed=seed)])
+
+
 def fit_growth_model(panel: DataFrame, seed: int = 0, holdout_months: int = 3):
     """Random-forest regressor of the growth ratio on the six panel features.
 
     The latest ``holdout_months`` months are held out for evaluation, then the
     model is refitted on all rows.  Returns (model, holdout predictions).
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
     rows = growth_training_rows(panel)
     months = rows.select("month").distinct()
     edge = months.orderBy(F.col("month").desc()).limit(holdout_months).agg(F.min("month")).first()[0]
 
-    def make():
-        return Pipeline(stages=[
-            VectorAssembler(inputCols=GROWTH_FEATURES, outputCol="features"),
-            RandomForestRegressor(featuresCol="features", labelCol="growth_ratio",
-                                  predictionCol="prediction", numTrees=50, maxDepth=6,
-                                  seed=seed)])
-
     holdout = None
     if edge is not None:
         train = rows.filter(F.col("month") < F.lit(edge))
         test = rows.filter(F.col("month") >= F.lit(edge))
         if train.limit(1).count() > 0:
-            holdout = make().fit(train).transform(test).select(
+            holdout = growth_regressor(seed).fit(train).transform(test).select(
                 "category_grouped", "month", "growth_ratio",
                 F.col("prediction").alias("predicted_growth_ratio"))
-    model = make().fit(rows)
+    model = growth_regressor(seed).fit(rows)
     return model, holdout
 
 
@@ -224,3 +225,27 @@ def allocate_forecast(forecast: DataFrame, shares: DataFrame, states: list[str])
                          F.round(share, 4).alias("state_share"),
                          F.col("predicted_revenue_total"),
                          F.round(total * share, 2).alias("predicted_revenue_state"))
+
+
+def category_revenue_backtest(panel: DataFrame, test_start="2018-05-01", seed: int = 0) -> DataFrame:
+    """Per group: revenue predicted for the months from ``test_start`` on, and its error beside that of last month's revenue.
+
+    The growth model learns only from earlier months; without any, it predicts no growth.  A month whose lags do not
+    reach back far enough counts them as 0.
+    """
+    edge = F.lit(test_start).cast("date")
+    train = growth_training_rows(panel).filter(F.col("month") < edge)
+    test = panel.filter(F.col("month") >= edge).fillna(0.0, subset=["revenue_lag1", "revenue_lag2", "revenue_roll3"])
+    if train.isEmpty():
+        scored = test.withColumn("prediction", F.lit(1.0))
+    else:
+        scored = growth_regressor(seed).fit(train).transform(test)
+    last = F.col("revenue_lag1")
+    months = scored.select("category_grouped", "month", "revenue", last,
+                           (F.greatest("prediction", F.lit(0.0)) * last).alias("predicted"))
+    by_month = F.array_sort(F.collect_list(F.struct("month", "revenue", "predicted")))
+    return (months.groupBy("category_grouped")
+            .agg(by_month.alias("m"), F.avg(F.abs(F.col("predicted") - F.col("revenue"))).alias("model_mae"),
+                 F.avg(F.abs(last - F.col("revenue"))).alias("baseline_mae"))
+            .select("category_grouped", F.col("m.revenue").alias("actual_revenue"),
+                    F.col("m.predicted").alias("predicted_revenue"), "model_mae", "baseline_mae"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.money import money, pct_of_counts
+from vitrine.functions.money import exact_ratio, money, pct_of_counts
 from vitrine.operators.common import check_limit, top_k, top_k_per_group
-from vitrine.operators.facts import scope_items
+from vitrine.operators.facts import scope_items, scope_orders
 
 DEFAULT_CUTOFF = "2018-09-01 00:00:00"
 
@@ -69,3 +69,32 @@ def sample_positive_reviews(reviews: DataFrame, item_facts: DataFrame, limit: in
         "h", F.md5(F.concat(F.lit(f"{int(seed)}:"), F.col("review_text"))))
     return (top_k_per_group(keyed, ["category"], [F.col("h").asc(), F.col("review_text").asc()], k)
             .select("category", "rank", "review_text"))
+
+
+def delay_review_impact(order_facts: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Review scores of late and punctual orders per main category, and over all orders (``all_orders`` true).
+
+    Each category is reduced to whole-number sums first; the overall row adds those up, and means, gap and
+    correlation follow from them without rounding on the way.
+    """
+    late, delay, score = (F.col(c).cast("bigint") for c in ("is_late", "delivery_delay_days", "review_score"))
+    rated = scope_orders(order_facts, cutoff).filter(late.isNotNull() & score.isNotNull())
+    paired = F.when(delay.isNotNull(), score)
+    sums = {"n_late": late, "n_on_time": 1 - late, "late_score": late * score, "on_time_score": (1 - late) * score,
+            "n": F.when(delay.isNotNull(), 1), "x": delay, "y": paired, "xx": delay * delay, "yy": paired * paired,
+            "xy": delay * paired}
+    by_category = rated.groupBy("main_category").agg(*[F.sum(v).alias(k) for k, v in sums.items()])
+    overall = by_category.agg(*[F.sum(k).alias(k) for k in sums])
+    rows = by_category.withColumn("all_orders", F.lit(False)).unionByName(
+        overall.select(F.lit(None).cast("string").alias("main_category"), "*", F.lit(True).alias("all_orders")))
+
+    n, x, y, xx, yy, xy, n_late, n_on_time, late_score, on_time_score = (
+        F.col(c).cast("decimal(38,0)") for c in ("n", "x", "y", "xx", "yy", "xy", "n_late", "n_on_time", "late_score", "on_time_score"))
+    spread = (n * xx - x * x).cast("double") * (n * yy - y * y).cast("double")
+    return rows.select(
+        "main_category", "all_orders", F.coalesce("n_on_time", F.lit(0)).cast("bigint").alias("n_on_time"),
+        F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"),
+        exact_ratio(on_time_score, n_on_time, 2).alias("avg_score_on_time"),
+        exact_ratio(late_score, n_late, 2).alias("avg_score_late"),
+        exact_ratio(late_score * n_on_time - on_time_score * n_late, n_late * n_on_time, 2).alias("score_gap"),
+        F.when(spread > 0, F.round((n * xy - x * y).cast("double") / F.sqrt(spread), 3)).alias("correlation"))

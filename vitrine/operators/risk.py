@@ -7,10 +7,12 @@ import json
 import math
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import month_start
 from vitrine.operators.common import join_dimension
+from vitrine.session import shared_dir
 
 
 REQUIRED_FIELDS = ["total_price", "total_freight", "n_items", "n_unique_products",
@@ -49,8 +51,8 @@ def delay_features(order_facts: DataFrame, item_facts: DataFrame, products: Data
     lines = (join_dimension(item_facts.select("order_id", "product_id", "seller_id",
                                               "same_state_delivery"), weights, "product_id")
              .groupBy("order_id")
-             .agg(F.countDistinct("product_id").alias("n_unique_products"),
-                  F.countDistinct("seller_id").alias("n_unique_sellers"),
+             .agg(F.size(F.collect_set("product_id")).alias("n_unique_products"),
+                  F.size(F.collect_set("seller_id")).alias("n_unique_sellers"),
                   F.try_divide(F.sum(F.when(F.col("same_state_delivery") == 1, 1).otherwise(0))
                                .cast("double"), F.count("same_state_delivery"))
                   .alias("pct_same_state"),
@@ -75,6 +77,17 @@ def delay_features(order_facts: DataFrame, item_facts: DataFrame, products: Data
         F.month("order_purchase_timestamp").cast("int").alias("order_month"), "is_late")
 
 
+def record_errors(df: DataFrame, required: dict[str, str]) -> Column:
+    """The names of the required fields that are missing, null or not of their type."""
+    flags = []
+    for name, type_name in required.items():
+        if name not in df.columns:
+            flags.append(F.lit(name))
+        else:
+            flags.append(F.when(F.col(name).try_cast(type_name).isNull(), F.lit(name)))
+    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+
+
 def validate_records(df: DataFrame, required: dict[str, str], key: str) -> DataFrame:
     """Check required typed fields of every row.
 
@@ -82,13 +95,7 @@ def validate_records(df: DataFrame, required: dict[str, str], key: str) -> DataF
     field is in error when it is missing, null, or does not convert to its
     type.  Returns key, valid and errors (field names in order).
     """
-    flags = []
-    for name, type_name in required.items():
-        if name not in df.columns:
-            flags.append(F.lit(name))
-        else:
-            flags.append(F.when(F.col(name).try_cast(type_name).isNull(), F.lit(name)))
-    errors = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    errors = record_errors(df, required)
     return df.select(key, (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
 
 
@@ -103,8 +110,8 @@ def validate_delay_features(features: DataFrame) -> DataFrame:
 
 
 def valid_features(features: DataFrame) -> DataFrame:
-    checked = validate_delay_features(features).filter("valid").select("order_id")
-    return features.join(checked, "order_id", "left_semi")
+    """The rows that the model can score: every required field is there."""
+    return features.filter(F.size(record_errors(features, REQUIRED_TYPES)) == 0)
 
 
 def training_rows(features: DataFrame, train_end=TRAIN_END) -> DataFrame:
@@ -212,8 +219,10 @@ def fit_delay_model(features: DataFrame, seed: int = 0, calibration_share: float
     from pyspark.ml.regression import IsotonicRegression
 
     train = training_rows(features, train_end)
-    category_codes = label_codes(train, "category")
-    state_codes = label_codes(train, "customer_state")
+    # Every pass of the fit looks the codes up: find them once and keep them in the shared checkpoint folder.
+    shared_dir(features.sparkSession)
+    category_codes = label_codes(train, "category").checkpoint()
+    state_codes = label_codes(train, "customer_state").checkpoint()
     x = model_input(train, category_codes, state_codes).withColumn(
         "label", F.col("is_late").cast("double"))
     bucket = (F.abs(F.xxhash64(F.lit(seed), "order_id")) % 1000) / 1000.0
@@ -246,6 +255,28 @@ def holdout_predictions(features: DataFrame, model: DelayModel) -> DataFrame:
         "order_id", F.col("is_late").cast("int"), "risk_probability")
 
 
+def monitor_delay_model(features: DataFrame, model: DelayModel, start=TRAIN_END, cutoff=HOLDOUT_END) -> DataFrame:
+    """Per purchase month: the share of late orders, the share that the model predicted, and how well it ranks them.
+
+    ``auc`` is the chance that a late order has a higher probability than a punctual one, equal ones counting half.
+    Orders are counted per distinct probability first; calibration leaves few of those, so a month is a short list.
+    """
+    known = model.score(holdout_rows(features, start, cutoff)).select(
+        month_start("order_purchase_timestamp").alias("month"), F.col("risk_probability").alias("p"),
+        F.col("is_late").cast("bigint").alias("late"))
+    steps = known.groupBy("month", "p").agg(F.count(F.lit(1)).alias("n"), F.sum("late").alias("late"))
+    lower = Window.partitionBy("month").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    on_time = F.col("n") - F.col("late")
+    wins = F.col("late") * (F.coalesce(F.sum(on_time).over(lower), F.lit(0)) + on_time / 2)
+    months = steps.withColumn("wins", wins).groupBy("month").agg(
+        F.sum("n").alias("n_orders"), F.sum("late").alias("late"), F.sum(F.col("p") * F.col("n")).alias("expected"),
+        F.sum("wins").alias("wins"))
+    n, late = F.col("n_orders"), F.col("late")
+    return months.select("month", "n_orders", (100.0 * late / n).alias("late_pct"),
+                         (100.0 * F.col("expected") / n).alias("predicted_late_pct"),
+                         F.try_divide(F.col("wins"), late.cast("double") * (n - late)).alias("auc"))
+
+
 def delay_top_factors(model: DelayModel, k: int = 3) -> list[str]:
     """The k most important features; a tie keeps feature-list order."""
     imp = model.importances()

@@ -76,3 +76,32 @@ def weekly_features(revenue: DataFrame, supply: DataFrame) -> DataFrame:
         F.lag("n_active_sellers", 1).over(w).alias("n_active_sellers_lag1"),
         F.lag("n_active_products", 1).over(w).alias("n_active_products_lag1"))
     return out.dropna(how="any").orderBy("week")
+
+
+def weekly_revenue_models(revenue: DataFrame) -> DataFrame:
+    """Per week: a regression of the following week's revenue on the mean of the latest four, learned up to that week.
+
+    A week's model sees only pairs whose second week is over, so it is the one that could have been fitted then.
+    The windows run over weekly rows (about 52 a year), so one partition holds them.
+    """
+    w = Window.orderBy("week")
+    known = w.rowsBetween(Window.unboundedPreceding, -1)
+    d = revenue.select("week", "revenue", F.avg("revenue").over(w.rowsBetween(-3, 0)).alias("level"),
+                       F.lead("revenue").over(w).alias("next_revenue"),
+                       (F.row_number().over(w) - 1).alias("n_earlier"))
+    return d.select("*", F.regr_slope("next_revenue", "level").over(known).alias("slope"),
+                    F.regr_intercept("next_revenue", "level").over(known).alias("intercept"))
+
+
+def next_week_revenue(models: DataFrame, weeks: int = 13, min_earlier: int = 20) -> DataFrame:
+    """The forecast of each of the latest ``weeks`` weeks for the week after it, beside what that week earned.
+
+    ``models`` is weekly_revenue_models' output.  Weeks with fewer than ``min_earlier`` weeks before them are left
+    out.  Where all levels were equal no slope exists, and the level itself is the forecast.
+    """
+    forecast = F.coalesce(F.col("intercept") + F.col("slope") * F.col("level"), F.col("level"))
+    return (models.filter(F.col("n_earlier") >= min_earlier).orderBy(F.col("week").desc()).limit(weeks)
+            .select(F.col("week").alias("last_known_week"), F.col("revenue").alias("last_known_revenue"),
+                    F.date_add("week", 7).alias("forecast_week"),
+                    F.greatest(forecast, F.lit(0.0)).alias("predicted_next_week_revenue"),
+                    F.col("next_revenue").alias("actual_revenue")))

@@ -16,11 +16,13 @@ what an earlier one left there.  Without a store they last for one application.
 from __future__ import annotations
 
 import threading
+import uuid
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import facts
+from vitrine.operators.upsert import VersionedTable
 from vitrine.session import new_run_dir
 from vitrine.sources import reviews as review_source
 from vitrine.sources.exports import read_export
@@ -38,6 +40,7 @@ class Catalog:
         self.root = f"{store.rstrip('/')}/{sha256(self.source.encode()).hexdigest()[:16]}" if store else self.run
         self._stored: dict[str, str] = {}
         self._objects: dict[str, object] = {}
+        self._loaded: dict[str, object] = {}
         self._lock = threading.RLock()
 
     @classmethod
@@ -73,11 +76,24 @@ class Catalog:
                 self._stored[name] = path
             return self.spark.read.parquet(self._stored[name])
 
-    def fitted(self, name: str, build):
-        """Fit object ``name`` (a model) once; ``build(path)`` fits and saves it."""
+    def fitted(self, name: str, build, load=None):
+        """Model ``name``, fitted once per application; ``build(path)`` fits it and saves it in that new folder.
+
+        With ``load``, a model that an earlier application left in the store is read by ``load(path)`` instead of
+        being fitted again.
+        """
         with self._lock:
-            if name not in self._objects:
-                self._objects[name] = build(f"{self.run}/models/{name}")
+            if name in self._objects:
+                return self._objects[name]
+            saved = VersionedTable(self.spark, self.path(f"models/{name}/saved"))
+            if load:
+                if name not in self._loaded and (last := saved.read()) is not None:
+                    self._loaded[name] = load(last.first()["path"])
+                if name in self._loaded:
+                    return self._loaded[name]
+            path = self.path(f"models/{name}/{uuid.uuid4().hex[:12]}")
+            self._objects[name] = build(path)
+            saved.commit(self.spark.createDataFrame([(path,)], "path string"), saved.next_version())
             return self._objects[name]
 
     # Derived tables shared by many jobs.

@@ -148,12 +148,23 @@ def seller_scorecard(spark, tables_dir):
     return sales.seller_scorecard(cat.item_facts(), cat.order_facts())
 
 
+def seller_delay_ranking(spark, tables_dir):
+    """Sellers with at least 20 deliveries by their share of late ones."""
+    cat = _cat(spark, tables_dir)
+    return sales.seller_delay_ranking(cat.item_facts(), cat.order_facts())
+
+
 def category_scorecard(spark, tables_dir):
     """The fifteen busiest native categories with margin, freight, delay and bad-review share."""
     cat = _cat(spark, tables_dir)
     return products.category_scorecard(cat.item_facts(), cat.order_facts())
 
 
+def delay_review_impact(spark, tables_dir):
+    """Review scores of late and punctual orders per category and overall."""
+    return products.delay_review_impact(_cat(spark, tables_dir).order_facts())
+
+
 def sample_positive_reviews(spark, tables_dir):
     """Three seeded positive comments per English category."""
     cat = _cat(spark, tables_dir)
@@ -247,6 +258,15 @@ def weekly_features(spark, tables_dir):
         ts.weekly_revenue(cat.order_facts()), ts.weekly_supply(cat.item_facts())))
 
 
+def next_week_revenue(spark, tables_dir):
+    """Next week's revenue, and the same forecast for the twelve weeks before; the latest model is saved."""
+    cat = _cat(spark, tables_dir)
+    models = cat.stored("weekly_revenue_models", lambda: ts.weekly_revenue_models(ts.weekly_revenue(cat.order_facts())))
+    latest = models.orderBy(F.col("week").desc()).limit(1).select("week", "intercept", "slope")
+    replace_table(latest, cat.path("models/next_week_revenue"))
+    return ts.next_week_revenue(models)
+
+
 # Category forecast ---------------------------------------------------------
 
 def _panel(cat: Catalog) -> DataFrame:
@@ -295,6 +315,11 @@ def fit_growth_model(spark, tables_dir):
     return holdout
 
 
+def category_revenue_backtest(spark, tables_dir):
+    """Error of the growth model on months it has not seen, per category, beside that of last month's revenue."""
+    return fc.category_revenue_backtest(_panel(_cat(spark, tables_dir)))
+
+
 def resolve_categories(spark, tables_dir):
     """Requested category names resolved to a forecast group."""
     cat = _cat(spark, tables_dir)
@@ -334,12 +359,15 @@ def _delay_features(cat: Catalog) -> DataFrame:
         cat.order_facts(), cat.item_facts(), cat.raw("catalog_products"), cat.raw("order_payments")))
 
 
-def _delay_model(cat: Catalog) -> rk.DelayModel:
+def _delay_model(cat: Catalog, refit: bool = False) -> rk.DelayModel:
+    """The saved model; it is fitted if there is none or ``refit`` asks for it."""
+    def load(path):
+        return rk.DelayModel.load(cat.spark, path)
+
     def build(path):
-        model = rk.fit_delay_model(_delay_features(cat), seed=0)
-        model.save(path)
-        return model
-    return cat.fitted("delay", build)
+        rk.fit_delay_model(_delay_features(cat), seed=0).save(path)
+        return load(path)
+    return cat.fitted("delay", build, None if refit else load)
 
 
 def delay_features(spark, tables_dir):
@@ -368,7 +396,13 @@ def encode_labels(spark, tables_dir):
 def fit_delay_model(spark, tables_dir):
     """Holdout probabilities of the fitted, calibrated late-delivery model."""
     cat = _cat(spark, tables_dir)
-    return rk.holdout_predictions(_delay_features(cat), _delay_model(cat))
+    return rk.holdout_predictions(_delay_features(cat), _delay_model(cat, refit=True))
+
+
+def monitor_delay_model(spark, tables_dir):
+    """Late share, predicted late share and ranking quality of the saved model per month."""
+    cat = _cat(spark, tables_dir)
+    return rk.monitor_delay_model(_delay_features(cat), _delay_model(cat))
 
 
 def delay_top_factors(spark, tables_dir):
