@@ -38,6 +38,22 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
             .filter(F.col(rank_col) <= k))
 
 
+def rank_by_steps(df: DataFrame, steps: list[str], order: list[Column], group: list[str] | None = None,
+                  rank_col: str = "rank") -> DataFrame:
+    """Number all rows of every group from 1 by the ``steps`` columns ascending, then by ``order``.
+
+    Rows are numbered within each step, and the sizes of the steps before it are added, so no task sorts a whole
+    group.  Steps must not be null, and ``df`` must give the same values each time it is computed.
+    """
+    group = group or []
+    earlier = Window.partitionBy(*group).orderBy(*steps).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (df.groupBy(*group, *steps).agg(F.count(F.lit(1)).alias("_size"))
+             .select(*group, *steps, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_ahead")))
+    within = F.row_number().over(Window.partitionBy(*group, *steps).orderBy(*order))
+    return (df.withColumn("_within", within).join(ahead, [*group, *steps])
+            .withColumn(rank_col, F.col("_ahead") + F.col("_within")).drop("_ahead", "_within"))
+
+
 # Largest dimension projection (a key and one or two attributes) that is
 # broadcast to every task; about 100 bytes a row, so some 100 MB at the bound.
 MAX_BROADCAST_ROWS = 1_000_000

@@ -3,7 +3,8 @@
 ``tables_dir`` is a folder holding the marketplace exports as
 ``<name>.parquet``.  Derived tables shared between jobs (current orders, line
 and order facts, imported reviews, models) come from the folder's ``Catalog``,
-which builds and stores each of them once per application.
+which builds and stores each of them once per application.  Dashboard, sales and
+product jobs pass further keywords (region, start, cutoff, limit, ...) on to their operator.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from vitrine.operators import facts, kpi, products, sales
 from vitrine.operators import forecast as fc
 from vitrine.operators import retrieval as rt
 from vitrine.operators import risk as rk
+from vitrine.operators import themes
 from vitrine.operators import timeseries as ts
 from vitrine.plans.catalog import Catalog
 from vitrine.sources import reviews as review_source
@@ -70,105 +72,105 @@ def scope_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Dashboard KPIs ------------------------------------------------------------
 
-def kpi_summary(spark, tables_dir):
+def kpi_summary(spark, tables_dir, **options):
     """Orders, revenue and average order value over all orders."""
-    return kpi.kpi_summary(_cat(spark, tables_dir).order_facts())
+    return kpi.kpi_summary(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def revenue_by_month(spark, tables_dir):
+def revenue_by_month(spark, tables_dir, **options):
     """Revenue per purchase month over all orders."""
-    return kpi.revenue_by_month(_cat(spark, tables_dir).order_facts())
+    return kpi.revenue_by_month(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def revenue_last_week(spark, tables_dir):
+def revenue_last_week(spark, tables_dir, **options):
     """Revenue and orders of the latest week with orders before the cutoff."""
-    return kpi.revenue_last_week(_cat(spark, tables_dir).order_facts())
+    return kpi.revenue_last_week(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def revenue_weeks_ago(spark, tables_dir):
+def revenue_weeks_ago(spark, tables_dir, **options):
     """Revenue and orders of the n-th latest non-empty week, n = 0..104."""
-    return kpi.revenue_weeks_ago(_cat(spark, tables_dir).order_facts())
+    return kpi.revenue_weeks_ago(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def executive_metrics(spark, tables_dir):
+def executive_metrics(spark, tables_dir, **options):
     """Scoped GMV, on-time rate, average review score and freight ratio."""
-    return kpi.executive_metrics(_cat(spark, tables_dir).order_facts())
+    return kpi.executive_metrics(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def month_over_month(spark, tables_dir):
+def month_over_month(spark, tables_dir, **options):
     """Revenue and on-time change between the two latest months with orders."""
-    return kpi.month_over_month(_cat(spark, tables_dir).order_facts())
+    return kpi.month_over_month(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def dashboard_metrics(spark, tables_dir):
+def dashboard_metrics(spark, tables_dir, **options):
     """The dashboard row: scoped KPIs with their month-over-month trends."""
-    return kpi.dashboard_metrics(_cat(spark, tables_dir).order_facts())
+    return kpi.dashboard_metrics(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def executive_metrics_by_state(spark, tables_dir):
+def executive_metrics_by_state(spark, tables_dir, **options):
     """The scoped KPIs of every customer state in one pass."""
-    return kpi.executive_metrics_by_state(_cat(spark, tables_dir).order_facts())
+    return kpi.executive_metrics_by_state(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def risk_orders(spark, tables_dir):
+def risk_orders(spark, tables_dir, **options):
     """Late orders in scope, worst delay first (50 rows)."""
-    return kpi.risk_orders(_cat(spark, tables_dir).order_facts())
+    return kpi.risk_orders(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def top_categories(spark, tables_dir):
+def top_categories(spark, tables_dir, **options):
     """Top ten native categories by price plus freight."""
-    return kpi.top_categories(_cat(spark, tables_dir).item_facts())
+    return kpi.top_categories(_cat(spark, tables_dir).item_facts(), **options)
 
 
 # Sales and products --------------------------------------------------------
 
-def sales_metrics(spark, tables_dir):
+def sales_metrics(spark, tables_dir, **options):
     """Margin, freight ratio and same-state share of lines before the cutoff."""
-    return sales.sales_metrics(_cat(spark, tables_dir).item_facts())
+    return sales.sales_metrics(_cat(spark, tables_dir).item_facts(), **options)
 
 
-def revenue_by_state(spark, tables_dir):
+def revenue_by_state(spark, tables_dir, **options):
     """Top ten customer states by line revenue before the cutoff."""
-    return sales.revenue_by_state(_cat(spark, tables_dir).item_facts())
+    return sales.revenue_by_state(_cat(spark, tables_dir).item_facts(), **options)
 
 
-def top_sellers(spark, tables_dir):
+def top_sellers(spark, tables_dir, **options):
     """Top ten sellers by line revenue before the cutoff."""
-    return sales.top_sellers(_cat(spark, tables_dir).item_facts())
+    return sales.top_sellers(_cat(spark, tables_dir).item_facts(), **options)
 
 
-def best_category_by_season(spark, tables_dir):
+def best_category_by_season(spark, tables_dir, **options):
     """Best English category of each southern season."""
-    return sales.best_category_by_season(_cat(spark, tables_dir).item_facts())
+    return sales.best_category_by_season(_cat(spark, tables_dir).item_facts(), **options)
 
 
-def seller_scorecard(spark, tables_dir):
+def seller_scorecard(spark, tables_dir, **options):
     """Per-seller volume, revenue, late share and review score."""
     cat = _cat(spark, tables_dir)
-    return sales.seller_scorecard(cat.item_facts(), cat.order_facts())
+    return sales.seller_scorecard(cat.item_facts(), cat.order_facts(), **options)
 
 
-def seller_delay_ranking(spark, tables_dir):
+def seller_delay_ranking(spark, tables_dir, **options):
     """Sellers with at least 20 deliveries by their share of late ones."""
     cat = _cat(spark, tables_dir)
-    return sales.seller_delay_ranking(cat.item_facts(), cat.order_facts())
+    return sales.seller_delay_ranking(cat.item_facts(), cat.order_facts(), **options)
 
 
-def category_scorecard(spark, tables_dir):
+def category_scorecard(spark, tables_dir, **options):
     """The fifteen busiest native categories with margin, freight, delay and bad-review share."""
     cat = _cat(spark, tables_dir)
-    return products.category_scorecard(cat.item_facts(), cat.order_facts())
+    return products.category_scorecard(cat.item_facts(), cat.order_facts(), **options)
 
 
-def delay_review_impact(spark, tables_dir):
+def delay_review_impact(spark, tables_dir, **options):
     """Review scores of late and punctual orders per category and overall."""
-    return products.delay_review_impact(_cat(spark, tables_dir).order_facts())
+    return products.delay_review_impact(_cat(spark, tables_dir).order_facts(), **options)
 
 
-def sample_positive_reviews(spark, tables_dir):
+def sample_positive_reviews(spark, tables_dir, **options):
     """Three seeded positive comments per English category."""
     cat = _cat(spark, tables_dir)
-    return products.sample_positive_reviews(cat.reviews(), cat.item_facts())
+    return products.sample_positive_reviews(cat.reviews(), cat.item_facts(), **options)
 
 
 # Customers and segments ----------------------------------------------------
@@ -474,6 +476,16 @@ def search_with_fallback(spark, tables_dir):
     return _fallback_hits(_cat(spark, tables_dir))
 
 
+def search_reviews_by_text(spark, tables_dir):
+    """Five nearest comments per question, both encoded from their words; replaces the stored index of encoded comments."""
+    cat = _cat(spark, tables_dir)
+    vocabulary = cat.raw("encoder_vocabulary")
+    corpus = rt.review_corpus(cat.reviews(), cat.order_facts())
+    path = cat.path("text_index")
+    replace_table(corpus.join(rt.text_vectors(corpus, "review_id", "text", vocabulary), "review_id"), path)
+    return rt.search_by_text(read_table(spark, path), cat.raw("search_requests"), vocabulary, k=5)
+
+
 def approx_search_reviews(spark, tables_dir):
     """Approximate five-nearest search over inverted-file cells."""
     cat = _cat(spark, tables_dir)
@@ -487,6 +499,14 @@ def category_complaints(spark, tables_dir):
     return rt.category_complaints(index, rt.complaint_probe(index), k=8, max_score=2)
 
 
+def complaint_themes(spark, tables_dir):
+    """Negative comments in eight themes, largest first; stores a summary with three typical comments per theme."""
+    cat = _cat(spark, tables_dir)
+    found = cat.stored("complaint_themes", lambda: themes.complaint_themes(_index(cat), k=8, max_score=2))
+    replace_table(themes.theme_summary(found), cat.path("complaint_theme_summary"))
+    return found
+
+
 def review_digest(spark, tables_dir):
     """One quoted answer block per search request."""
     cat = _cat(spark, tables_dir)
