@@ -21,9 +21,10 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.components import stored
 from vitrine.session import shared_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -176,7 +177,7 @@ def _splitter(vocabulary: Vocabulary):
 
 
 def frequent_pieces(docs: DataFrame, vocabulary: Vocabulary, size: int) -> list[str]:
-    """The most frequent pieces over all texts."""
+    """The most frequent pieces over all texts, at most ``size``; of equally frequent ones, all or none."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +193,12 @@ def frequent_pieces(docs: DataFrame, vocabulary: Vocabulary, size: int) -> list[
         yield _counted(counts)
 
     totals = docs.select("text").mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [row["piece"] for row in totals.orderBy(F.desc("n"), "piece").limit(size).collect()]
+    totals = stored(totals, docs.sparkSession)
+    # The counts that may stay: one row per distinct count, so the driver gets the lexicon's pieces and no others.
+    more = Window.orderBy(F.desc("n"))
+    kept = totals.groupBy("n").agg(F.count("*").alias("pieces")).select("n", F.sum("pieces").over(more).alias("so_far"))
+    least = kept.filter(F.col("so_far") <= size).agg(F.min("n")).first()[0]
+    return [] if least is None else [row["piece"] for row in totals.filter(F.col("n") >= least).select("piece").collect()]
 
 
 def _counted(counts: Counter) -> pa.RecordBatch:
