@@ -20,6 +20,7 @@ import uuid
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import facts
 from vitrine.operators.upsert import VersionedTable
@@ -60,19 +61,23 @@ class Catalog:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def stored(self, name: str, build, sort_by: str | None = None) -> DataFrame:
+    def stored(self, name: str, build, sort_by: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Build table ``name`` once, store it and return the stored copy.
 
         ``sort_by`` orders rows within each file, so Parquet row-group
         statistics let range filters on that column skip data.
+        ``partition_by`` gives each value of a column its own folder; large
+        values are spread over several files.
         """
         with self._lock:
             if name not in self._stored:
                 df = build()
                 if sort_by:
                     df = df.sortWithinPartitions(sort_by)
+                if partition_by:
+                    df = df.hint("rebalance", F.col(partition_by))
                 path = f"{self.run}/{name}"
-                df.write.mode("errorifexists").parquet(path)
+                df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
                 self._stored[name] = path
             return self.spark.read.parquet(self._stored[name])
 

@@ -9,6 +9,7 @@ product jobs pass further keywords (region, start, cutoff, limit, ...) on to the
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -448,8 +449,19 @@ def _index(cat: Catalog) -> DataFrame:
         rt.review_corpus(cat.reviews(), cat.order_facts()), cat.raw("review_vectors")))
 
 
+def _cells(cat: Catalog):
+    """The cells of the review index, and the index stored by cell."""
+    def fit(path: str):
+        model = rt.fit_cells(_index(cat))
+        model.save(path)
+        return model
+
+    model = cat.fitted("review_cells", fit, KMeansModel.load)
+    return model, cat.stored("review_index_by_cell", lambda: rt.assign_cells(_index(cat), model), partition_by="cell")
+
+
 def build_review_index(spark, tables_dir):
-    """Replace the stored review index (corpus rows with their vectors) and check it."""
+    """Replace the stored review index (corpus rows with their vectors), check it, and store it by cell for approximate search."""
     cat = _cat(spark, tables_dir)
     built = rt.build_review_index(rt.review_corpus(cat.reviews(), cat.order_facts()),
                                   cat.raw("review_vectors"))
@@ -457,6 +469,8 @@ def build_review_index(spark, tables_dir):
     report = replace_table(built, path, "review_index").first()
     if not report["ok"]:
         raise RuntimeError(f"stored index rows differ: {report}")
+    if report["stored"]:
+        _cells(cat)
     return read_table(spark, path)
 
 
@@ -487,9 +501,10 @@ def search_reviews_by_text(spark, tables_dir):
 
 
 def approx_search_reviews(spark, tables_dir):
-    """Approximate five-nearest search over inverted-file cells."""
+    """Approximate five-nearest search that reads only the cells nearest to a request."""
     cat = _cat(spark, tables_dir)
-    return rt.approx_search_reviews(_index(cat), cat.raw("search_requests"), k=5)
+    model, index = _cells(cat)
+    return rt.approx_search_reviews(index, model, cat.raw("search_requests"), k=5)
 
 
 def category_complaints(spark, tables_dir):
