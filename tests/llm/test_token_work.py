@@ -153,6 +153,20 @@ def test_disguised_identifiers_map_back_to_the_source():
         assert find_personal(clean) == []
 
 
+def test_a_bare_at_is_read_whatever_else_the_text_holds():
+    # Made-up addresses.
+    for text, address in {"write to jane at example.org": "jane at example.org", "Jane.Doe AT mail.example.co.uk, please": "Jane.Doe AT mail.example.co.uk",
+                          "jane [at] example.org": "jane [at] example.org", "Mail Bob at jane dot doe at example dot org.": "jane dot doe at example dot org",
+                          "me at example dot org": "me at example dot org"}.items():
+        for more in ("", " The dot is blue.", " Ελλάδα"):
+            assert [(k, text[a:b]) for k, a, b, _ in find_personal(text + more)] == [("email", address)], text + more
+    assert find_personal("Reach Jane at jane.doe@example.org") == [("email", 14, 34, True)]
+    for site in ("Look at example.com", "Visit us at example.com.", "Jane works at www.example.com", "the article at example.com/news",
+                 "Prices stood at 3.50 then", "bases at U.S. ports", "Jane stayed at home.Then she left"):
+        for more in ("", " The dot is blue."):
+            assert find_personal(site + more) == [], site + more
+
+
 def test_personal_data_of_odd_texts(spark):
     rows = spark.createDataFrame([(None,), ("",), ("x@y.z",), ("+" * 100_000,), ("1 " * 100_000,), ("a" * 300_000 + "@",)], "text string")
     found = rows.select(F.size(personal_spans(F.col("text"))).alias("n"), masked(F.col("text")).alias("masked")).collect()

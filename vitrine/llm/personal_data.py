@@ -36,10 +36,21 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _ODD_CHARACTER = re.compile(r"[Ͱ-ӿ٠-٩۰-۹०-९​-‍⁠﻿！-～]")
 _DIGIT_RUN = re.compile(rf"\b(?:{_DIGIT_WORD})(?:[ -](?:{_DIGIT_WORD})){{2,}}\b", re.IGNORECASE)
-_SIGN = re.compile(r"\s{0,2}[\[({<]\s{0,2}(at|dot)\s{0,2}[\])}>]\s{0,2}"
-                   r"|(?<=[A-Za-z0-9])\s{1,2}(at)\s{1,2}(?=[A-Za-z0-9-]{1,63}(?:\.|\s{1,2}dot\s))"
-                   r"|(?<=[A-Za-z0-9])\s{1,2}(dot)\s{1,2}(?=[A-Za-z])", re.IGNORECASE)
-_DISGUISE = re.compile(r"\bdot\b|[\[({<]\s{0,2}(?:at|dot)\b", re.IGNORECASE)
+_DOT = re.compile(r"\s{0,2}[\[({<]\s{0,2}dot\s{0,2}[\])}>]\s{0,2}|(?<=[A-Za-z0-9])\s{1,2}dot\s{1,2}(?=[A-Za-z])", re.IGNORECASE)
+# A bare "at" stands for the sign before a domain that is not itself the local part of an address.
+_HOST = r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z][A-Za-z0-9-]"
+_AT = re.compile(r"\s{0,2}[\[({<]\s{0,2}[Aa][Tt]\s{0,2}[\])}>]\s{0,2}"
+                 rf"|(?<=[A-Za-z0-9])\s{{1,2}}[Aa][Tt]\s{{1,2}}(?={_HOST})"
+                 rf"(?![A-Za-z0-9._%+-]{{1,64}}(?:@|\s{{1,2}}[Aa][Tt]\s{{1,2}}{_HOST}))")
+# "Look at example.com" names a site: words that come before "at" in plain speech and are hardly a mailbox.
+_SPEECH = frozenset("""
+    am an and are as available back be been being bought browse but check click directly down download downloaded everything find
+    first for found free go hosted her here him home is it just later learn listed live located look looked looking looks me more
+    not now off on online only or out over page pages posted published read registered released see seen shopping site sites sold
+    start started stay still that the them there these things this those time to today up us version visit was website were work
+    worked working works written you
+""".split())
+_BARE_AT = re.compile(r"([A-Za-z0-9._%+-]+)\s{1,2}at\s{1,2}([A-Za-z0-9.-]+)", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -116,26 +127,30 @@ def _spelled_digits(match: re.Match) -> list[tuple[str, int, int]]:
     return [(DIGIT_WORDS[m[0].lower()], match.start() + m.start(), match.start() + m.end()) for m in re.finditer("[A-Za-z]+", match[0])]
 
 
-def _sign(match: re.Match) -> list[tuple[str, int, int]]:
-    return [("@" if (match[1] or match[2] or match[3]).lower() == "at" else ".", *match.span())]
+def _names_site(text: str, start: int, end: int) -> bool:
+    """Whether an address whose only disguise is a bare "at" is plain speech about a web site or the end of a sentence."""
+    bare = _BARE_AT.fullmatch(text, start, end)
+    return bool(bare) and (bare[1].lower() in _SPEECH or bare[2].lower().startswith("www.") or text.startswith("/", end)
+                           or re.search(r"[a-z]\.[A-Z][a-z]+$", bare[2]) is not None)
 
 
 def find_personal(text: str) -> list[tuple[str, int, int, bool]]:
     """Plain and disguised identifiers: (kind, start, end, plain) in source characters, by kind, then start."""
     plain = find_plain(text)
     found = [(*x, True) for x in plain]
-    odd, spelled, signs = (p.search(text) for p in (_ODD_CHARACTER, _DIGIT_RUN, _DISGUISE))
-    if odd or spelled or signs:
+    odd, spelled, signs = (p.search(text) for p in (_ODD_CHARACTER, _DIGIT_RUN, _DOT))
+    if odd or spelled or signs or _AT.search(text):
         traced = Traced(text)
         traced.rewrite(_ODD_CHARACTER, _plain_character)
         traced.rewrite(_DIGIT_RUN, _spelled_digits)
-        traced.rewrite(_SIGN, _sign)
+        traced.rewrite(_DOT, lambda match: [(".", *match.span())])
+        traced.rewrite(_AT, lambda match: [("@", *match.span())])
         known = {kind: [x[1:] for x in plain if x[0] == kind] for kind in KINDS}
         for kind, a, b in find_plain(traced.text):
             start, end = traced.starts[a], traced.ends[b - 1]
             before = bisect_right(known[kind], start, key=lambda x: x[0])
             inside = before and known[kind][before - 1][1] >= end
-            if text[start:end] != traced.text[a:b] and not inside:
+            if text[start:end] != traced.text[a:b] and not inside and not (kind == "email" and _names_site(text, start, end)):
                 found.append((kind, start, end, False))
     return sorted(found, key=lambda x: (KINDS.index(x[0]), x[1]))
 
