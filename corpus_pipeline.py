@@ -25,6 +25,22 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+def _keyed(spark: SparkSession, docs: DataFrame, repeats: bool = True) -> DataFrame:
+    """The documents with a ``key`` that no two share, in the order of doc_id; rows without a doc_id come last.
+
+    Unique ids serve as they are.  Otherwise the rows are numbered and stored, so that every later read sees the same
+    keys; without ``repeats``, rows with the same doc_id and text are taken once.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    rows = docs if repeats else docs.dropDuplicates(["doc_id", "text"])
+    return stored(rows.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn("key", F.monotonically_increasing_id()), spark)
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("key").alias("doc_id"), "text")
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a known language, with the language found in their text; those without a letter go."""
     parser = fit_languages(docs)
@@ -32,15 +48,17 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    kept = group_similar_documents(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """The document with the smallest doc_id of each group of near copies, once."""
+    docs = _keyed(spark, docs, repeats=False)
+    kept = group_similar_documents(_by_key(docs)).filter("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return docs.join(kept, "key", "left_semi").select(*COLUMNS)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the strings of 100 bytes or more that an earlier text holds."""
-    kept = remove_repeated_bytes(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept"))
-    return _with_text(docs.drop("text").join(kept, "doc_id"), F.col("kept"))
+    docs = _keyed(spark, docs)
+    kept = remove_repeated_bytes(_by_key(docs), whole_characters=True).select(F.col("doc_id").alias("key"), F.col("kept").cast("string").alias("kept"))
+    return _with_text(docs.drop("text").join(kept, "key"), F.col("kept"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
