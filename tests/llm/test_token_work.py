@@ -167,6 +167,20 @@ def test_a_bare_at_is_read_whatever_else_the_text_holds():
             assert find_personal(site + more) == [], site + more
 
 
+def test_spelled_digits_mix_with_figures():
+    # Made-up numbers; the card number is a well-known one for tests.
+    card = "four one one one one one one one one one one one one one one one"
+    for text, kind in {"+49 three zero 1 two 3 four 5 six 7": "phone", "+49, three, zero, 1, two, 3, four, 5, six, 7": "phone", card.replace(" ", ", "): "card",
+                       card.replace(" ", "\n"): "card", card.replace("one one one", "1 one 1"): "card", "4111 1111 1111 one one one one": "card",
+                       "192 dot 168 dot 1 dot 20": "ip", "192 dot 168 dot one dot 20": "ip", "1 nine 2 dot 168 dot 1 dot two zero": "ip",
+                       "one nine two [dot] one six eight [dot] one [dot] two zero": "ip"}.items():
+        for before in ("", "Écrivez: ", "In 2019, "):
+            assert [(k, (before + text)[a:b]) for k, a, b, _ in find_personal(before + text)] == [(kind, text)], before + text
+    assert find_personal("Call +49 30 1234567, one of 3 lines") == [("phone", 5, 19, True)]
+    for clean in ("one, two, 3, four", "300 dot 168 dot 1 dot 20", "One. Two. Three. Four.", "one of 4111, 1111, 1111, 1111", "5 dot 30"):
+        assert find_personal(clean) == [], clean
+
+
 def test_personal_data_of_odd_texts(spark):
     rows = spark.createDataFrame([(None,), ("",), ("x@y.z",), ("+" * 100_000,), ("1 " * 100_000,), ("a" * 300_000 + "@",)], "text string")
     found = rows.select(F.size(personal_spans(F.col("text"))).alias("n"), masked(F.col("text")).alias("masked")).collect()

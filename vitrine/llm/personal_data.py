@@ -12,6 +12,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from copy import copy
 
 import pandas as pd
 from pyspark.sql import Column
@@ -33,10 +34,14 @@ LOOK_ALIKES = {
 }
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
                "eight": "8", "nine": "9", "plus": "+", "dot": "."}
-_DIGIT_WORD = "|".join(DIGIT_WORDS)
+_DIGIT_WORD = rf"(?:{'|'.join(DIGIT_WORDS)})(?![A-Za-z0-9])"
 _ODD_CHARACTER = re.compile(r"[Ͱ-ӿ٠-٩۰-۹०-९​-‍⁠﻿！-～]")
-_DIGIT_RUN = re.compile(rf"\b(?:{_DIGIT_WORD})(?:[ -](?:{_DIGIT_WORD})){{2,}}\b", re.IGNORECASE)
-_DOT = re.compile(r"\s{0,2}[\[({<]\s{0,2}dot\s{0,2}[\])}>]\s{0,2}|(?<=[A-Za-z0-9])\s{1,2}dot\s{1,2}(?=[A-Za-z])", re.IGNORECASE)
+# Runs of at least three number words, or of words and figures, from the closest reading to the widest: a number that
+# stands before an identifier belongs to it in one reading and not in another.
+_DIGITS = rf"(?:{_DIGIT_WORD}|[0-9]++(?![A-Za-z]))"
+_DIGIT_RUNS = [re.compile(rf"(?<![A-Za-z0-9]){part}(?:(?:{between}|\.){part}){{2,}}+", re.IGNORECASE)
+               for between in ("[ -]", r"[\s,;:/()_–-]{1,4}") for part in (_DIGIT_WORD, _DIGITS)]
+_DOT = re.compile(r"\s{0,2}[\[({<]\s{0,2}dot\s{0,2}[\])}>]\s{0,2}|(?<=[A-Za-z0-9])\s{1,2}dot\s{1,2}(?=[A-Za-z0-9])", re.IGNORECASE)
 # A bare "at" stands for the sign before a domain that is not itself the local part of an address.
 _HOST = r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z][A-Za-z0-9-]"
 _AT = re.compile(r"\s{0,2}[\[({<]\s{0,2}[Aa][Tt]\s{0,2}[\])}>]\s{0,2}"
@@ -123,8 +128,25 @@ def _plain_character(match: re.Match) -> list[tuple[str, int, int]]:
     return [(plain, *match.span())] if plain else []
 
 
+def _has_word(run: str) -> bool:
+    return any(map(str.isalpha, run))
+
+
 def _spelled_digits(match: re.Match) -> list[tuple[str, int, int]]:
-    return [(DIGIT_WORDS[m[0].lower()], match.start() + m.start(), match.start() + m.end()) for m in re.finditer("[A-Za-z]+", match[0])]
+    """A run as digits; what stands between two figures becomes one blank, and nothing is left beside a number word."""
+    if not _has_word(match[0]):
+        return [(x, match.start() + i, match.start() + i + 1) for i, x in enumerate(match[0])]
+    out, figures = [], False
+    for part in re.finditer(r"[A-Za-z]+|[0-9]+|\.", match[0]):
+        start, end = match.start() + part.start(), match.start() + part.end()
+        if part[0].isdigit():
+            if figures:
+                out.append((" ", out[-1][2], start))
+            out += [(x, start + i, start + i + 1) for i, x in enumerate(part[0])]
+        else:
+            out.append((DIGIT_WORDS.get(part[0].lower(), "."), start, end))
+        figures = part[0].isdigit()
+    return out
 
 
 def _names_site(text: str, start: int, end: int) -> bool:
@@ -134,25 +156,51 @@ def _names_site(text: str, start: int, end: int) -> bool:
                            or re.search(r"[a-z]\.[A-Z][a-z]+$", bare[2]) is not None)
 
 
+def _readings(text: str) -> Iterator[Traced]:
+    """The text without its disguises; several times if it holds spelled digits, by how far their runs reach."""
+    def spelled(text: str) -> bool:
+        return any(map(_has_word, _DIGIT_RUNS[-1].findall(text)))
+
+    if not (any(p.search(text) for p in (_ODD_CHARACTER, _DOT, _AT)) or spelled(text)):
+        return
+    traced = Traced(text)
+    traced.rewrite(_ODD_CHARACTER, _plain_character)
+    traced.rewrite(_DOT, lambda match: [(".", *match.span())])
+    for pattern in _DIGIT_RUNS if spelled(traced.text) else _DIGIT_RUNS[:1]:
+        reading = copy(traced)
+        reading.rewrite(pattern, _spelled_digits)
+        reading.rewrite(_AT, lambda match: [("@", *match.span())])
+        yield reading
+
+
 def find_personal(text: str) -> list[tuple[str, int, int, bool]]:
-    """Plain and disguised identifiers: (kind, start, end, plain) in source characters, by kind, then start."""
+    """Plain and disguised identifiers: (kind, start, end, plain) in source characters, by kind, then start.
+
+    Of disguised ones of a kind that overlap, as different readings of spelled digits give them, the longest counts.
+    """
     plain = find_plain(text)
-    found = [(*x, True) for x in plain]
-    odd, spelled, signs = (p.search(text) for p in (_ODD_CHARACTER, _DIGIT_RUN, _DOT))
-    if odd or spelled or signs or _AT.search(text):
-        traced = Traced(text)
-        traced.rewrite(_ODD_CHARACTER, _plain_character)
-        traced.rewrite(_DIGIT_RUN, _spelled_digits)
-        traced.rewrite(_DOT, lambda match: [(".", *match.span())])
-        traced.rewrite(_AT, lambda match: [("@", *match.span())])
-        known = {kind: [x[1:] for x in plain if x[0] == kind] for kind in KINDS}
-        for kind, a, b in find_plain(traced.text):
-            start, end = traced.starts[a], traced.ends[b - 1]
-            before = bisect_right(known[kind], start, key=lambda x: x[0])
-            inside = before and known[kind][before - 1][1] >= end
-            if text[start:end] != traced.text[a:b] and not inside and not (kind == "email" and _names_site(text, start, end)):
-                found.append((kind, start, end, False))
-    return sorted(found, key=lambda x: (KINDS.index(x[0]), x[1]))
+    known = {kind: [x[1:] for x in plain if x[0] == kind] for kind in KINDS}
+    hidden = set()
+    for reading in _readings(text):
+        for kind, a, b in find_plain(reading.text):
+            start, end = reading.starts[a], reading.ends[b - 1]
+            if text[start:end] == reading.text[a:b] or kind == "email" and _names_site(text, start, end):
+                continue
+            before = bisect_right(known[kind], end - 1, key=lambda x: x[0])
+            if before and known[kind][before - 1][1] > start:  # it must add more to a plain one than a stray number word
+                first, last = known[kind][before - 1]
+                more = [text[x] for x, y in zip(reading.starts[a:b], reading.text[a:b], strict=True) if y.isalnum() and not first <= x < last]
+                if not more or kind != "email" and len(more) < 3 and any(map(str.isalpha, more)):
+                    continue
+            hidden.add((kind, start, end))
+    found: list[tuple[str, int, int, bool]] = []
+    for kind, start, end in sorted(hidden):
+        if found and found[-1][0] == kind and start < found[-1][2]:
+            if end - start <= found[-1][2] - found[-1][1]:
+                continue
+            found.pop()
+        found.append((kind, start, end, False))
+    return sorted([*found, *((*x, True) for x in plain)], key=lambda x: (KINDS.index(x[0]), x[1]))
 
 
 def personal_spans(text: Column) -> Column:
