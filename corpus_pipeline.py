@@ -42,9 +42,13 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a known language, with the language found in their text; those without a letter go."""
+    """Documents with the language found in their text; those without a letter go.
+
+    If no document is labelled, there is no language to learn: all texts with a letter stay, as ``und``.
+    """
     parser = fit_languages(docs)
-    return docs.withColumn("lang", identified(F.col("text"), parser)["lang"]).filter(F.col("lang") != UNKNOWN).select(*COLUMNS)
+    readable = F.col("lang") != UNKNOWN if parser.languages else F.col("text").rlike(r"\p{L}")
+    return docs.withColumn("lang", identified(F.col("text"), parser)["lang"]).filter(readable).select(*COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

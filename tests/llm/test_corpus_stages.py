@@ -27,6 +27,12 @@ def _rows(frame) -> Counter:
     return Counter((r.doc_id, r.text) for r in frame.collect())
 
 
+def test_documents_without_any_label_stay(spark):
+    texts = [(1, "the cat"), (2, "漢字"), (3, "12 !"), (4, ""), (5, None)]
+    unlabelled = spark.createDataFrame([(i, t, None, "web", 0) for i, t in texts], DOCS)
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_languages(spark, unlabelled, "").collect()} == {(1, "und"), (2, "und")}
+
+
 def test_near_copy_removal_keeps_every_document_once(spark, docs):
     expected = [(1, _text(1)), (2, _text(2)), (2, _text(3)), (3, _text(4)), (4, "short"), (5, " "), (None, _text(5)), (None, _text(6))]
     assert _rows(corpus_pipeline.keep_one_of_similar(spark, docs, "")) == Counter(expected)
