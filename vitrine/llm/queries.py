@@ -5,8 +5,11 @@ Each job takes (spark, tables_dir).  Digests make a result comparable from run t
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from vitrine.llm.byte_pairs import decode_documents, encode_documents
 from vitrine.llm.language import fit_languages, identified
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.personal_data import KINDS, personal_spans
+from vitrine.llm.prefix_trie import build_prefix_trie
 from vitrine.llm.repeated_bytes import remove_repeated_bytes
 from vitrine.llm.repeated_words import remove_repeated_passages
 from vitrine.llm.reply_trees import format_best_paths, read_loss_text, read_turns, thread_replies
@@ -107,3 +111,36 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                             F.length("text").cast("long").alias("formatted_chars"))
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
                        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def _digested_ends(ends: DataFrame) -> DataFrame:
+    """One digest per node of the ids, in numeric order, of the conversations that end there: (node, ends_sha256)."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, state = None, hashlib.sha256()
+        for batch in batches:
+            done = []
+            for new, conv_id in zip(batch["node"].to_pylist(), batch["conv_id"].to_pylist(), strict=True):
+                if new == node:
+                    state.update(b",%d" % conv_id)
+                    continue
+                if node is not None:
+                    done.append((node, state.hexdigest()))
+                node, state = new, hashlib.sha256(b"%d" % conv_id)
+            yield _digests(done)
+        yield _digests([] if node is None else [(node, state.hexdigest())])
+
+    ordered = ends.repartition("node").sortWithinPartitions("node", "conv_id")
+    return ordered.mapInArrow(digest, "node binary, ends_sha256 string")
+
+
+def _digests(rows: list[tuple[bytes, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x for x, _ in rows], pa.binary()), pa.array([x for _, x in rows], pa.string())],
+                                      names=["node", "ends_sha256"])
+
+
+def prefix_trie_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared opening of the conversations: who begins with it, what lies below it, and a digest of who ends there."""
+    trie = build_prefix_trie(turns, conversations)
+    return trie.nodes.join(_digested_ends(trie.ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
