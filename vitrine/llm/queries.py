@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.byte_pairs import decode_documents, encode_documents
+from vitrine.llm.hard_negatives import mine_hard_negatives
 from vitrine.llm.language import fit_languages, identified
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.personal_data import KINDS, personal_spans
@@ -23,6 +24,7 @@ from vitrine.llm.repeated_words import remove_repeated_passages
 from vitrine.llm.reply_trees import format_best_paths, read_loss_text, read_turns, thread_replies
 from vitrine.llm.similar_documents import group_similar_documents
 from vitrine.llm.similar_vectors import group_similar_vectors
+from vitrine.llm.source_mix import mix_sources, repeating_weights
 from vitrine.llm.top_search import search_top
 
 
@@ -39,11 +41,16 @@ def _embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
 
 
+def _in_steps(embeddings: DataFrame) -> DataFrame:
+    """Usable vectors with whole-number components, in steps of 1/256: (id, label, vector)."""
+    usable = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    return embeddings.filter(usable).select(
+        F.col("vec_id").alias("id"), "label", F.expr("transform(embedding, x -> cast(floor(256 * double(x)) as long))").alias("vector"))
+
+
 def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 vectors with the highest inner product for every 50th vector, in steps of 1/256 per component."""
-    usable = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    vectors = _embeddings(spark, tables_dir).filter(usable).select(
-        F.col("vec_id").alias("id"), F.expr("transform(embedding, x -> cast(floor(256 * double(x)) as long))").alias("vector"))
+    vectors = _in_steps(_embeddings(spark, tables_dir))
     return search_top(vectors.filter("id % 50 = 0"), vectors, k=5)
 
 
@@ -144,3 +151,15 @@ def prefix_trie_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame
     return trie.nodes.join(_digested_ends(trie.ends), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
         F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a training mix takes from each document, with sources weighing 5, 2 and 1 in turn."""
+    docs = _documents(spark, tables_dir)
+    return mix_sources(docs, repeating_weights(docs, (5, 2, 1)), share=1.5, most=2).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every 50th vector: rows of other labels that score almost as high as its 5 best positives."""
+    vectors = _in_steps(embeddings)
+    return mine_hard_negatives(vectors.filter("id % 50 = 0"), vectors, positives=5, negatives=3, band=(50, 95))
