@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitrine.llm.byte_pairs import Lexicon, build_lexicon, decode_documents, encode_documents
-from vitrine.llm.language import UNKNOWN, fit_languages, identified, suffix_automaton
+from vitrine.llm.language import UNKNOWN, CrossParser, fit_languages, identified, suffix_automaton
 from vitrine.llm.packing import pack, pack_documents
 from vitrine.llm.personal_data import find_personal, find_plain, mask_personal, masked, personal_spans
 from vitrine.llm.queries import document_languages, tokenizer_file
@@ -44,6 +44,18 @@ def test_ids_and_texts_equal_the_tokenizers_library(docs):
             assert row.text == library.decode(ids, skip_special_tokens=False) == (row.source or "")
 
 
+def test_very_long_runs_of_blanks_are_encoded(spark):
+    library = Tokenizer.from_file(tokenizer_file())
+    texts = ["so" + " " * 1_200_000 + "long <|endoftext|>", "\n" * 1_200_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: library.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in encode_documents(rows, tokenizer_file()).collect()} == expected
+    packed = defaultdict(list)
+    for r in sorted(pack_documents(rows, tokenizer_file()).collect(), key=lambda r: (r.doc_id, r.start)):
+        packed[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert packed == {i: [*ids, 1] for i, ids in expected.items()}
+
+
 def _check_sequences(pieces, window):
     """Pieces (sequence, offset, length) fill their sequences without gaps; returns tokens and padding."""
     sequences = defaultdict(list)
@@ -106,6 +118,34 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert found.filter("score < 0 or score > 1").count() == 0
 
 
+def test_phrases_are_the_longest_known_strings():
+    rng = random.Random(8)
+    letters = {"a": "abc ", "b": "bcdé ", "c": "".join(map(chr, range(0x4E00, 0x4E50)))}
+    samples = {name: ["".join(rng.choices(own, k=300))] for name, own in letters.items()}
+    parser = CrossParser(samples, 300)
+    texts = ["".join(rng.choices("".join(letters.values()) + "xÉ", k=n)) for n in (1, 7, 400)] + [samples["c"][0][50:200], ""]
+    counts, _ = parser.phrases(texts)
+
+    def phrases(text: str, sample: str) -> int:
+        """Plain parse into longest known strings; a letter that the sample lacks ends a phrase and belongs to it."""
+        found = 1
+        while text := text[max(n for n in range(len(text) + 1) if text[:n] in sample):]:
+            text, found = text[text[0] not in sample:], found + 1
+        return found
+    for text, row in zip(texts, counts.tolist(), strict=True):
+        plain = re.sub(" +", " ", text.lower())
+        assert row == [phrases(plain, re.sub(" +", " ", samples[x][0])) if text else 0 for x in "abc"]
+
+
+def test_languages_with_large_alphabets_of_their_own():
+    rng = random.Random(9)
+    alphabets = {"x": range(0x4E00, 0x4E00 + 400), "y": range(0xAC00, 0xAC00 + 400), "latin": range(97, 123), "greek": range(0x3B1, 0x3C9)}
+    words = {name: ["".join(map(chr, rng.choices(own, k=4))) for _ in range(200)] for name, own in alphabets.items()}
+    parser = CrossParser({name: [" ".join(rng.choices(own, k=60)) for _ in range(40)] for name, own in words.items()}, 30_000)
+    for name, own in words.items():
+        assert parser.identify([" ".join(rng.choices(own, k=30)) for _ in range(100)])[0] == [name] * 100
+
+
 def test_languages_of_odd_texts(spark):
     labelled = spark.createDataFrame([(1, "the cat sat on the mat", "en", ""), (2, "die katze saß auf der matte", "de", ""), (3, None, "fr", ""), (4, "x", None, "")],
                                      "doc_id long, text string, lang string, score string")

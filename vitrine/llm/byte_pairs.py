@@ -17,12 +17,14 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vitrine.llm.components import stored
 from vitrine.session import shared_dir
@@ -32,10 +34,30 @@ MEMO = 200_000
 PORTION = 4_000_000
 
 
+class MergeRules:
+    """Encodes any text as its tokenizer file defines; special strings become their own id."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.fast = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.special)
+        self.source = vocabulary.source
+        self.thorough: Tokenizer | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern runs out of stack on a run of about a million blanks
+            if self.thorough is None:
+                self.thorough = Tokenizer.from_str(self.source)
+                self.thorough.no_truncation()
+                self.thorough.no_padding()
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class Vocabulary:
     """A byte-level BPE tokenizer file: each id's bytes, and the special strings that are ids of their own."""
 
     def __init__(self, source: str):
+        self.source = source
         data = json.loads(source)
         # Byte-level files write printable bytes as themselves and the others as characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -47,8 +69,8 @@ class Vocabulary:
         for token, i in [*self.ranks.items(), *((k.encode(), v) for k, v in self.special.items())]:
             self.tokens[i] = token
 
-    def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
+    def rules(self) -> MergeRules:
+        return MergeRules(self)
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -58,11 +80,11 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _by_first_use(key: int, shared) -> tuple[Vocabulary, tiktoken.Encoding]:
-    return shared.value, shared.value.encoding()
+def _by_first_use(key: int, shared) -> tuple[Vocabulary, MergeRules]:
+    return shared.value, shared.value.rules()
 
 
-def encoder(shared) -> tuple[Vocabulary, tiktoken.Encoding]:
+def encoder(shared) -> tuple[Vocabulary, MergeRules]:
     """The vocabulary of a broadcast variable and its merge rules, built once per worker."""
     return _by_first_use(id(shared.value), shared)
 
@@ -147,22 +169,22 @@ class Lexicon:
 class _Pieces(dict):
     """Ids of the pieces seen lately, as bytes; looks others up in the lexicon, then merges them."""
 
-    def __init__(self, lexicon: Lexicon, encoding: tiktoken.Encoding):
+    def __init__(self, lexicon: Lexicon, rules: MergeRules):
         super().__init__()
-        self.lexicon, self.merge = lexicon, encoding.encode_ordinary
+        self.lexicon, self.merge = lexicon, rules.encode
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > MEMO:
             self.clear()
         ids = self.lexicon.find(piece.encode())
         if ids is None:
-            ids = array("I", self.merge(piece)).tobytes()
+            ids = self.merge(piece).tobytes()
         self[piece] = ids
         return ids
 
 
 @lru_cache(maxsize=1)
-def _known_pieces(name: str, rules: tiktoken.Encoding) -> _Pieces:
+def _known_pieces(name: str, rules: MergeRules) -> _Pieces:
     """A worker's pieces for one published lexicon, kept from task to task."""
     return _Pieces(Lexicon(SparkFiles.get(name)), rules)
 
@@ -226,9 +248,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000
     """
     spark = docs.sparkSession
     vocabulary = read_vocabulary(tokenizer)
-    encoding = vocabulary.encoding()
+    rules = vocabulary.rules()
     words = frequent_pieces(docs, vocabulary, lexicon_size)
-    name = publish(spark, build_lexicon((x.encode(), array("I", encoding.encode_ordinary(x)).tobytes()) for x in words))
+    name = publish(spark, build_lexicon((x.encode(), rules.encode(x).tobytes()) for x in words))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

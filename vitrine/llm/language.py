@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 UNKNOWN = "und"
-SYMBOLS = 64
+SYMBOLS = 64  # width of the table; letters beyond it have their transitions in a sorted list
 LANE = 512
 PORTION = 2_000_000
 
@@ -54,32 +54,58 @@ class CrossParser:
     """Suffix automata of several languages as one table that parses many texts at once.
 
     Letters are folded to lower case, anything else is one blank.  A table entry holds the next state and, in its
-    lowest bit, whether a phrase ended because the automaton did not know it with the new letter.
+    lowest bit, whether a phrase ended because the automaton did not know it with the new letter.  The table has a column
+    for each of the 62 most frequent letters; the transitions of all others, few per state, are looked up in a sorted list.
     """
 
     def __init__(self, samples: dict[str, list[str]], letters: int):
         self.languages = sorted(samples)
         texts = {language: "\n".join(sample).lower()[:letters] for language, sample in samples.items()}
         # 0 is a blank, 1 a letter that no sample has, then the samples' letters.
-        self.symbols = np.array([chr(code).isalpha() for code in range(0x110000)], np.uint8)
+        self.symbols = np.array([chr(code).isalpha() for code in range(0x110000)], np.uint32)
         found, counts = np.unique([c for text in texts.values() for c in text if c.isalpha()] or ["a"], return_counts=True)
-        for number, letter in enumerate(found[np.argsort(-counts, kind="stable")][: SYMBOLS - 2].tolist(), 2):
+        for number, letter in enumerate(found[np.argsort(-counts, kind="stable")].tolist(), 2):
             for form in {letter, letter.upper()}:
                 if len(form) == 1:
                     self.symbols[ord(form)] = number
-        tables, self.roots, size = [], [], 0
+        self.n_symbols = len(found) + 2
+        tables, rare, self.roots, size = [], {}, [], 0
         for language in self.languages:
             steps = suffix_automaton(self.read(texts[language]).tolist())
             table = np.repeat(np.array([[size << 1 | 1] * SYMBOLS], np.int32), len(steps), axis=0)
             for symbol, target in steps[0].items():
-                table[:, symbol] = (size + target * SYMBOLS) << 1 | 1  # the letter starts the next phrase
+                if symbol < SYMBOLS:
+                    table[:, symbol] = (size + target * SYMBOLS) << 1 | 1  # the letter starts the next phrase
             for state, edges in enumerate(steps):
                 for symbol, target in edges.items():
-                    table[state, symbol] = (size + target * SYMBOLS) << 1
+                    if symbol < SYMBOLS:
+                        table[state, symbol] = (size + target * SYMBOLS) << 1
+                    else:
+                        rare[(size + state * SYMBOLS) * self.n_symbols + symbol] = (size + target * SYMBOLS) << 1
             tables.append(table.ravel())
             self.roots.append(size)
             size += table.size
         self.table = np.concatenate(tables or [np.zeros(0, np.int32)])
+        self.rare = np.array([-1, *sorted(rare)], np.int64)
+        self.rare_entries = np.array([0, *(rare[x] for x in sorted(rare))], np.int32)
+
+    def _look_up(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Table entries of rare letters, or -1."""
+        key = state.astype(np.int64) * self.n_symbols + symbol
+        place = np.searchsorted(self.rare, key, side="right") - 1
+        return np.where(self.rare[place] == key, self.rare_entries[place], -1)
+
+    def step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The entries for the next letter of every lane (columns) in every language (rows)."""
+        frequent = symbol < SYMBOLS
+        entry = self.table[state + np.where(frequent, symbol, 1)]
+        if not frequent.all():
+            lanes = np.flatnonzero(~frequent)
+            known = self._look_up(state[:, lanes], symbol[lanes])
+            first = self._look_up(np.array(self.roots)[:, None], symbol[lanes])
+            starts = np.where(first < 0, entry[:, lanes], first | 1)  # the letter starts the next phrase, if it can
+            entry[:, lanes] = np.where(known < 0, starts, known)
+        return entry
 
     def read(self, text: str) -> np.ndarray:
         """A text as symbols, runs of blanks as one."""
@@ -100,13 +126,13 @@ class CrossParser:
         lengths = np.minimum(sizes[owner] - place * LANE, LANE)
         order = np.argsort(-lengths, kind="stable")
         starts, lengths, owner = starts[order], lengths[order], owner[order]
-        data = np.concatenate(symbols or [np.zeros(0, np.uint8)])
+        data = np.concatenate(symbols or [np.zeros(0, np.uint32)]).astype(np.int32)
         state = np.repeat(np.array(self.roots, np.int32)[:, None], len(starts), axis=1)
         ended = np.ones(state.shape, np.int32)
         for step, active in enumerate(np.searchsorted(-lengths, -np.arange(LANE)).tolist()):
             if not active:
                 break
-            entry = self.table[state[:, :active] + data[starts[:active] + step]]
+            entry = self.step(state[:, :active], data[starts[:active] + step])
             ended[:, :active] += entry & 1
             state[:, :active] = entry >> 1
         return np.stack([np.bincount(owner, x, len(texts)) for x in ended], axis=1), letters

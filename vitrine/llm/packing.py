@@ -145,7 +145,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             for rows in portions(batch, "text"):
                 for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
                     ids.append(doc_id)
-                    tokens.append(np.append(rules.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id)).astype("<u4"))
+                    tokens.append(np.append(rules.encode(text or ""), np.uint32(end_id)).astype("<u4"))
                     size += len(tokens[-1])
                     if size >= SHARD_TOKENS:
                         out, next_sequence = _rows(ids, tokens, window, next_sequence)
