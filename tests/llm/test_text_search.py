@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from vitrine.llm import blocks
 from vitrine.llm.components import connected_components
-from vitrine.llm.repeated_bytes import remove_repeated_bytes
+from vitrine.llm.repeated_bytes import _runs_of_text, has_previous_factor, remove_repeated_bytes
 from vitrine.llm.repeated_words import remove_repeated_passages
 from vitrine.llm.similar_documents import group_similar_documents
 from vitrine.llm.similar_vectors import group_similar_vectors
@@ -109,6 +110,38 @@ def test_repeated_ids_and_empty_tables(spark, docs):
         assert operator(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [6 << 20, 300])
+def test_repeated_and_missing_ids(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(blocks.in_blocks, "__defaults__", (block_bytes,))
+    one, two = (" ".join(f"{x}{i}" for i in range(30)) for x in ("one", "two"))
+    rows = [(4, one), (4, two), (5, two + " more"), (None, one), (None, two), (None, "alone " * 3), (7, one)]
+    frame = spark.createDataFrame([(i, text, "", "") for i, text in rows], DOCS)
+    groups = Counter((r.doc_id, r.component_id) for r in group_similar_documents(frame).collect())
+    assert groups == {(4, 4): 2, (5, 4): 1, (None, 4): 2, (None, None): 1, (7, 4): 1}
+    words = Counter((r.doc_id, r.n_removed) for r in remove_repeated_passages(frame).collect())
+    assert words == {(4, 0): 2, (5, 30): 1, (None, 30): 2, (None, 0): 1, (7, 30): 1}
+    kept = Counter((r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_bytes(frame).collect())
+    assert kept == {(4, one): 1, (4, two): 1, (5, " more"): 1, (None, ""): 2, (None, "alone " * 3): 1, (7, ""): 1}
+
+
+def test_anchors_spread_over_all_buckets():
+    text = np.random.default_rng(1).integers(97, 123, 2_000_000).astype(np.uint8)
+    anchors = np.sort(_runs_of_text(text, np.array([0, len(text)]))[0])
+    sizes = [part.stop - part.start for _, part in blocks.by_bucket(anchors, 172)]
+    assert len(sizes) == 172 and max(sizes) < 2 * len(anchors) / 172
+
+
+def test_previous_factors_match_plain_search():
+    rng = np.random.default_rng(2)
+    text = np.tile(rng.integers(97, 99, 150), 6).astype(np.uint8)
+    text[400:430] = 65
+    starts = np.arange(0, len(text) - 99, 3)
+    places = rng.permutation(len(starts))
+    strings = [text[x : x + 100].tobytes() for x in starts]
+    first = {s: min(p for t, p in zip(strings, places) if t == s) for s in set(strings)}
+    assert has_previous_factor(text, starts, places).tolist() == [first[s] < p for s, p in zip(strings, places)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(200)] + [(1000, 1000 + i) for i in range(100)] + [(5000, 5000)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

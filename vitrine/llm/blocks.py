@@ -1,6 +1,6 @@
 """Documents in blocks that ask each other about shared passages.
 
-Documents are dealt by a hash of their id into blocks of a few megabytes.  A task reads one
+Documents are dealt by a hash into blocks of a few megabytes.  A task reads one
 block, hashes its passages and sends each distinct hash once, packed into one binary value
 per bucket of the hash space.  A bucket sees what every block sent it and answers each block.
 A passage that a third of all documents share therefore costs one entry per block, not one
@@ -12,23 +12,43 @@ Python step, so Spark writes that shuffle once and reuses it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.components import stored
+
 BLOCK_BYTES = 6 << 20
 PIECE_BYTES = 1 << 20
+NO_ID = (1 << 63) - 1  # stands for a missing doc_id, after all others
+
+
+def on_unique_ids(docs: DataFrame, operate: Callable[[DataFrame], DataFrame], refers: str | None = None) -> DataFrame:
+    """``operate`` on (doc_id, text), each row as a document of its own even if ids repeat or are null.
+
+    Such rows are numbered in the order of doc_id, null last, then by a hash of their text, and stored, so that every
+    later read sees the same numbers.  Their ids come back in the result, in the column ``refers`` too.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return operate(docs)
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").orderBy(F.col("id").asc_nulls_last(), F.xxhash64("text"))
+    rows = stored(rows.withColumn("doc_id", F.monotonically_increasing_id()), docs.sparkSession)
+    done = operate(rows.select("doc_id", "text"))
+    columns = done.columns
+    for column in ["doc_id", refers] if refers else ["doc_id"]:
+        done = done.join(rows.select(F.col("doc_id").alias(column), "id"), column).drop(column).withColumnRenamed("id", column)
+    return done.select(*columns)
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """The documents as (block, doc_id, text), null text as empty, and the number of blocks."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    """The documents as (block, doc_id, text), null text as empty and null id as ``NO_ID``, and the number of blocks."""
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     n_blocks = size // block_bytes + 1
-    return texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"), "doc_id", "text"), n_blocks
+    return texts.select(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_blocks)).alias("block"), "doc_id", "text"), n_blocks
 
 
 def in_order(table: pa.Table) -> pa.Table:

@@ -1,8 +1,8 @@
 """Removal of long byte strings that already occurred earlier in the corpus.
 
 The decision comes from suffix arrays: suffixes are sorted, and a suffix repeats an earlier
-one if the previous smaller position in that order shares at least 100 bytes with it (its
-longest previous factor).  One array over the whole corpus would not fit anywhere, so suffixes
+one if the previous or next smaller position in that order shares at least 100 bytes with it
+(its longest previous factor).  One array over the whole corpus would not fit anywhere, so suffixes
 that can share 100 bytes are brought together first.  Every 100-byte string is represented by
 its smallest 48-byte hash (its anchor); equal strings have equal anchors at equal distances.
 Anchors that occur once are settled.  For the others, the text around them goes to the bucket
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitrine.llm import rolling
-from vitrine.llm.blocks import by_bucket, in_blocks, in_order, joined, pieces, replies
+from vitrine.llm.blocks import by_bucket, in_blocks, in_order, joined, on_unique_ids, pieces, replies
 
 WIDTH = 100
 ANCHOR = 48
@@ -60,7 +60,7 @@ def _runs_of_text(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
         first = np.flatnonzero(new)
         starts.append(at[first])
         lengths.append(np.diff(np.append(first, len(at))))
-        keys.append(hashes[anchor[first]])
+        keys.append(rolling.mixed(hashes[anchor[first]]))  # smallest hashes are all low; their buckets must not be
     if not starts:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), sums
     return np.concatenate(keys), np.concatenate(starts), np.concatenate(lengths), sums
@@ -182,17 +182,33 @@ def _ranked(key: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def has_previous_factor(text: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Whether the 100 bytes from each start also begin at a start that is smaller by ``order``.
+def smaller_before(places: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each suffix of a suffix array, whether a smaller place stands before it in its group.
 
-    Sorts the suffixes by their first 100 bytes, equal ones by their place in the corpus.  A suffix's previous
-    smaller position among those that share 100 bytes is then its direct neighbour, and the next smaller one never shares them.
+    Every pointer starts at the suffix before and, while that one's place is greater, takes over its pointer; all
+    suffixes between a pointer's ends have greater places, so it ends at the previous smaller one.
+    """
+    before = np.arange(-1, len(places) - 1)
+    waiting = np.arange(1, len(places))
+    while len(waiting := waiting[(before[waiting] >= 0) & (group[before[waiting]] == group[waiting]) & (places[before[waiting]] > places[waiting])]):
+        before[waiting] = before[before[waiting]]
+    return (before >= 0) & (group[before] == group)
+
+
+def has_previous_factor(text: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the longest previous factor at each start, among those with smaller ``places``, has 100 bytes or more.
+
+    In suffix order, it begins at the previous or at the next smaller place.  Suffixes that share 100 bytes are
+    neighbours, so only groups of them are looked at, and one of the two must lie in the suffix's own group.
     """
     ranks = suffix_ranks(text)
     key = (ranks[starts] << np.uint64(20)) | ranks[starts + WIDTH - 80]
-    suffixes = np.lexsort((order, key))
+    suffixes = np.argsort(key, kind="stable")
+    same = np.append(key[suffixes[1:]] == key[suffixes[:-1]], False)
+    shared = suffixes[same | np.append(False, same[:-1])]
+    group, places = key[shared], places[shared]
     out = np.zeros(len(starts), bool)
-    out[suffixes[1:]] = key[suffixes[1:]] == key[suffixes[:-1]]
+    out[shared] = smaller_before(places, group) | smaller_before(places[::-1], group[::-1])[::-1]
     return out
 
 
@@ -286,9 +302,13 @@ def remove_repeated_bytes(docs: DataFrame, whole_characters: bool = False) -> Da
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept), one row per input row: ``n_spans`` counts the removed runs
     and ``kept`` holds the remaining bytes, which may cut a character; with ``whole_characters`` the rest of a cut one
-    goes too, so that ``kept`` is UTF-8 again.  A null text counts as empty; rows that repeat a
-    doc_id are ordered by text; an empty table gives an empty result.
+    goes too, so that ``kept`` is UTF-8 again.  A null text counts as empty; rows that repeat a doc_id are documents of
+    their own, ordered by a hash of their text; a null doc_id comes after all others; an empty table gives an empty result.
     """
+    return on_unique_ids(docs, lambda unique: _removed(unique, whole_characters))
+
+
+def _removed(docs: DataFrame, whole_characters: bool) -> DataFrame:
     texts, n_blocks = in_blocks(docs)
     n_buckets = 2 * n_blocks
     first = (texts.groupBy("block").applyInArrow(_ask_anchors(n_buckets), "block long, bucket long, keys binary, counts binary")

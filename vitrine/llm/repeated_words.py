@@ -12,9 +12,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.llm import rolling
-from vitrine.llm.blocks import by_bucket, in_blocks, in_order, joined, pieces, replies
+from vitrine.llm.blocks import NO_ID, by_bucket, in_blocks, in_order, joined, pieces, replies
 
 PERIOD = 7
 COVER = (0, 1, 3)
@@ -175,7 +176,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns (doc_id, n_words, n_removed, text), one row per input row, with the kept words
     joined by one space.  A null text counts as empty; rows that repeat a doc_id never remove
-    each other's words; an empty table gives an empty result.
+    each other's words; a null doc_id comes after all others; an empty table gives an empty result.
     """
     texts, n_blocks = in_blocks(docs)
     n_buckets = n_blocks // 2 + 1
@@ -184,5 +185,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
              .groupBy("bucket").applyInArrow(_answer_anchors, _ANSWER))
     second = (texts.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(_ask_windows(n_buckets), f"{sent}, holders binary")
               .groupBy("bucket").applyInArrow(_answer_windows, _ANSWER))
-    return (texts.groupBy("block").cogroup(first.union(second).groupBy("block"))
+    kept = (texts.groupBy("block").cogroup(first.union(second).groupBy("block"))
             .applyInArrow(_remove, "doc_id long, n_words long, n_removed long, text string"))
+    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

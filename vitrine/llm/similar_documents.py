@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm import rolling
-from vitrine.llm.blocks import by_bucket, in_blocks, in_order, joined, pieces, replies
+from vitrine.llm.blocks import by_bucket, in_blocks, in_order, joined, on_unique_ids, pieces, replies
 from vitrine.llm.components import connected_components, stored
 
 SHINGLE = 5
@@ -222,8 +222,12 @@ def group_similar_documents(docs: DataFrame, task_shingles: int = TASK_SHINGLES)
 
     Returns (doc_id, n_shingles, component_id), one row per input row; component_id is the smallest doc_id that links
     lead to, itself included.  Null, empty and blank texts have an empty set and link with nothing.  Rows that repeat
-    a doc_id are one node.  An empty table gives an empty result.
+    a doc_id are documents of their own; a null doc_id comes after all others.  An empty table gives an empty result.
     """
+    return on_unique_ids(docs, lambda unique: _grouped(unique, task_shingles), refers="component_id")
+
+
+def _grouped(docs: DataFrame, task_shingles: int) -> DataFrame:
     spark = docs.sparkSession
     texts, n_blocks = in_blocks(docs)
     frequencies = (texts.groupBy("block").applyInArrow(_ask_frequencies(n_blocks // 2 + 1), "block long, bucket long, keys binary, counts binary")
@@ -232,7 +236,7 @@ def group_similar_documents(docs: DataFrame, task_shingles: int = TASK_SHINGLES)
     copies = sets.filter("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
     same = sets.filter("content is not null").select("doc_id", "content").join(copies, "content").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     distinct = (sets.filter("shingles is not null").join(copies, "content").filter("doc_id = first")
-                .select("doc_id", "n_shingles", "shingles", "rare").dropDuplicates(["doc_id"]))
+                .select("doc_id", "n_shingles", "shingles", "rare"))
     groups = connected_components(_linked(distinct, task_shingles).union(same)).withColumnRenamed("id", "doc_id")
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
