@@ -135,8 +135,9 @@ def build_order_facts(orders: DataFrame, customers: DataFrame, item_facts: DataF
 
     The four inputs are each aggregated by order_id before joining, so all
     joins run on co-partitioned keys without a further shuffle.
+    ``orders_are_current`` says that ``orders`` already holds one current row per order.
     """
-    cur = current_orders(orders)
+    cur = orders if orders_are_current else current_orders(orders)
     d = (join_dimension(cur, customers.select("customer_id", "customer_unique_id", "customer_state"),
                         "customer_id")
          .join(line_rollup(item_facts), "order_id", "left")

@@ -12,11 +12,6 @@ from vitrine.operators.facts import scope_items, scope_orders
 DEFAULT_CUTOFF = "2018-09-01 00:00:00"
 
 
-def _exact_mean(sum_col, n_col, digits):
-    return F.when(F.col(n_col) > 0, F.round(F.col(sum_col) / F.col(n_col).cast("decimal(20,0)"),
-                                            digits)).cast("double")
-
-
 def category_scorecard(item_facts: DataFrame, order_facts: DataFrame, cutoff=DEFAULT_CUTOFF,
                        limit: int = 15, unreviewed_is_bad: bool = True) -> DataFrame:
     """Per native category: volume, mean margin, freight ratio (%), mean delay
@@ -42,9 +37,9 @@ def category_scorecard(item_facts: DataFrame, order_facts: DataFrame, cutoff=DEF
     ranked = top_k(groups, [F.col("volume").desc(), F.col("category").asc()], k)
     return ranked.select(
         "rank", "category", F.col("volume").cast("bigint").alias("volume"),
-        _exact_mean("margin_sum", "margin_n", 2).alias("avg_margin"),
+        exact_ratio(F.col("margin_sum") * 100, F.col("margin_n") * 100, 2).alias("avg_margin"),
         F.round(F.lit(100.0) * F.col("ratio_mean"), 1).alias("freight_ratio_pct"),
-        _exact_mean("delay_sum", "delay_n", 1).alias("avg_delay_days"),
+        exact_ratio("delay_sum", "delay_n", 1).alias("avg_delay_days"),
         pct_of_counts("bad", "volume").alias("bad_reviews_pct")).orderBy("rank")
 
 

@@ -2,7 +2,8 @@
 
 ``Catalog`` reads the raw exports with their declared schemas and builds the
 shared derived tables (current orders, line facts, order facts, imported
-reviews) once per source folder and Spark application.  Each derived table is
+reviews) once per state of the source folder and Spark application: when export
+files arrive or change, the next job builds them anew.  Each derived table is
 written below the cluster's shared folder and read back, which also cuts the
 lineage of later jobs at a durable point: a lost executor re-reads stored
 files instead of recomputing the joins.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import facts
-from vitrine.operators.upsert import VersionedTable
+from vitrine.sources.versions import VersionedTable, file_states, plain
 from vitrine.session import new_run_dir
 from vitrine.sources import reviews as review_source
 from vitrine.sources.exports import read_export
@@ -40,6 +41,7 @@ class Catalog:
         store = store or spark.conf.get("spark.vitrine.store", None)
         self.root = f"{store.rstrip('/')}/{sha256(self.source.encode()).hexdigest()[:16]}" if store else self.run
         self._stored: dict[str, str] = {}
+        self._files: list[tuple[str, int, int]] = []
         self._objects: dict[str, object] = {}
         self._loaded: dict[str, object] = {}
         self._lock = threading.RLock()
@@ -55,6 +57,12 @@ class Catalog:
                 _CATALOGS[key] = cat
             return cat
 
+    def _refresh(self) -> None:
+        """Forget derived tables that were built from other export files than those that lie in the source now."""
+        files = file_states(self.spark, [f"{plain(self.source)}/*.parquet", f"{plain(self.source)}/*.parquet/*.parquet"])
+        if files != self._files:
+            self._stored, self._files = {}, files
+
     def raw(self, name: str) -> DataFrame:
         return read_export(self.spark, self.source, name)
 
@@ -70,13 +78,14 @@ class Catalog:
         values are spread over several files.
         """
         with self._lock:
+            self._refresh()
             if name not in self._stored:
                 df = build()
                 if sort_by:
                     df = df.sortWithinPartitions(sort_by)
                 if partition_by:
                     df = df.hint("rebalance", F.col(partition_by))
-                path = f"{self.run}/{name}"
+                path = f"{self.run}/{name}-{uuid.uuid4().hex[:12]}"
                 df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
                 self._stored[name] = path
             return self.spark.read.parquet(self._stored[name])

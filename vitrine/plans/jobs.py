@@ -544,25 +544,30 @@ def approx_delivery_quantiles_by_state(spark, tables_dir):
 # Incremental tables --------------------------------------------------------
 
 def upsert_orders(spark, tables_dir):
-    """Merge the order export into the current-order table; a second
-    application of the same rows leaves it unchanged."""
+    """Merge the order export into the current-order table; rows that it holds already change nothing."""
     cat = _cat(spark, tables_dir)
-    table = upsert.VersionedTable(spark, cat.path("upserted_orders"))
-    rows = cat.raw("shop_orders")
-    upsert.apply_order_batch(table, rows)
-    return upsert.apply_order_batch(table, rows)
+    return upsert.CurrentOrders(spark, cat.path("upserted_orders")).apply(cat.raw("shop_orders"))
+
+
+def _fact_store(cat: Catalog) -> upsert.OrderFactStore:
+    """The store of incremental facts and daily metrics, with all rows of the current exports applied."""
+    store = upsert.OrderFactStore(cat.spark, cat.path("fact_store"), *(cat.raw(x) for x in (
+        "shop_customers", "catalog_products", "sellers", "category_names")))
+    store.apply({name: cat.raw(name) for name in upsert.INPUTS})
+    return store
 
 
 def upsert_order_facts(spark, tables_dir):
-    """Apply all raw rows as one batch, then the same rows again; the table
-    equals a full rebuild."""
-    cat = _cat(spark, tables_dir)
-    store = upsert.OrderFactStore(spark, cat.path("fact_store"), cat.raw("shop_customers"),
-                                  cat.raw("catalog_products"), cat.raw("sellers"),
-                                  cat.raw("category_names"))
-    batch = {n: cat.raw(n) for n in upsert.OrderFactStore.INPUTS}
-    store.apply(batch)
-    return store.apply(batch)
+    """Add the exports' new rows to the incremental fact table and bring the facts of their orders up to date."""
+    return _fact_store(_cat(spark, tables_dir)).facts()
+
+
+def daily_state_metrics(spark, tables_dir):
+    """Dashboard sums per purchase date and customer state, kept current as exports arrive."""
+    return _fact_store(_cat(spark, tables_dir)).daily_metrics().select(
+        "purchase_date", "customer_state", F.col("n").alias("n_orders"), F.col("gmv").cast("double").alias("revenue"),
+        F.col("on_time").alias("n_on_time"), F.col("score_n").alias("n_scored"), F.coalesce("score_sum", F.lit(0)).alias("score_sum"),
+        F.col("ratio_n").alias("n_ratios"), F.coalesce("ratio_sum", F.lit(0.0)).alias("ratio_sum"))
 
 
 # Streams -------------------------------------------------------------------

@@ -130,7 +130,7 @@ def replace_table(df: DataFrame, path: str, name: str | None = None) -> DataFram
     sent are counted from ``df``, the stored rows by reading the committed
     version back.  Returns one row: table_name, expected, stored, ok.
     """
-    from vitrine.operators.upsert import VersionedTable
+    from vitrine.sources.versions import VersionedTable
 
     spark = df.sparkSession
     table = VersionedTable(spark, path)
@@ -145,7 +145,7 @@ def replace_table(df: DataFrame, path: str, name: str | None = None) -> DataFram
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table stored by ``replace_table``."""
-    from vitrine.operators.upsert import VersionedTable
+    from vitrine.sources.versions import VersionedTable
 
     df = VersionedTable(spark, path).read()
     if df is None:
