@@ -93,3 +93,19 @@ def test_stored_exports_keep_types_and_rows(spark, data_root, scratch):
     raw = spark.read.parquet(f"{data_root}/odd/order_lines.parquet")
     assert lines.count() == raw.count()
     assert lines.filter(F.isnan("freight_value")).count() == 0
+
+
+def test_csv_exports_report_absent_files_and_read_strict_dates(spark, scratch):
+    os.makedirs(f"{scratch}/in/order_reviews.zip")
+    # Made-up rows: broken dates, empty and blank text, a quoted line break with outer white space.
+    with open(f"{scratch}/in/shop_orders.csv", "w", encoding="utf-8", newline="") as file:
+        file.write('order_id,customer_id,order_purchase_timestamp,order_approved_at,extracted_at\n'
+                   'a," x ""y"", \r\n",2018-01-02T03:04:05.5,"",2018\na,"",2018-01-02,2018-13-01,\n')
+    with zipfile.ZipFile(f"{scratch}/in/order_reviews.zip/1.zip", "w") as archive:
+        archive.writestr("order_reviews.csv", CSV)
+    spark.range(3).write.parquet(f"{scratch}/unrelated")
+    exports.replace_table(spark.range(4), f"{scratch}/out/sellers")
+    rows = {r[0]: tuple(r)[1:] for r in exports.load_csv_exports(spark, f"{scratch}/in", f"{scratch}/out", ["shop_orders", "order_reviews", "sellers"]).collect()}
+    assert rows == {"shop_orders": (True, 2, 2, 5, True), "order_reviews": (True, 2, 2, 11, True), "sellers": (False, None, None, None, None)}
+    assert exports.read_table(spark, f"{scratch}/out/sellers").count() == 4
+    assert [r["customer_id"] for r in exports.read_table(spark, f"{scratch}/out/shop_orders").collect()] == [' x "y", \r\n', None]
