@@ -7,6 +7,8 @@ import json
 import math
 import zlib
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -347,25 +349,35 @@ def clamp_trials(n: int) -> int:
     return max(1000, min(20000, int(n)))
 
 
-def late_count_interval(scored: DataFrame, by: list[str], n_trials: int = 10000,
+def count_distribution(m: np.ndarray, p: np.ndarray) -> tuple[int, np.ndarray]:
+    """Distribution of the number of successes in ``m[i]`` independent trials of probability ``p[i]`` for every i.
+
+    Returns the smallest count looked at and the probabilities from there on.  The distribution of a sum is the convolution
+    of its parts, a product of their Fourier transforms.  A window of 20 standard deviations around the mean is enough:
+    all beyond it together is less likely than 1e-20.
+    """
+    n, mean, sd = int(m.sum()), float((m * p).sum()), math.sqrt(float((m * p * (1 - p)).sum()))
+    size = 1 << (min(n + 1, math.ceil(20 * sd) + 64) - 1).bit_length()
+    turn = np.exp(-2j * np.pi * np.arange(size // 2 + 1) / size)
+    product = np.ones(len(turn), complex)
+    for count, chance in zip(m.tolist(), p.tolist()):
+        product *= (1 - chance + chance * turn) ** count
+    wrapped = np.maximum(np.fft.irfft(product, size), 0)
+    start = 0 if size > n else max(0, int(mean) - size // 2)
+    return start, np.roll(wrapped, -(start % size))
+
+
+def late_count_interval(scored: DataFrame, by: list[str], n_trials: int | None = None,
                         seed: int = 0, p_col: str = "p") -> DataFrame:
-    """Simulated spread of the number of late orders per group.
-
-    Orders are late independently, each with its own probability.  Orders are
-    first counted per (group, probability bin) - a map-side aggregate, so a
-    large group becomes at most 10,001 rows - and each trial then draws one
-    binomial count per bin.  The trials of a group run in one task on those
-    rows.  p10, median and p90 are the smallest counts
-    whose simulated cumulative share reaches 0.1, 0.5 and 0.9.
+    """Spread of the number of late orders per group: its mean probability and 10, 50 and 90 % quantiles.
+
+    Orders are late independently, each with its own probability.  They are first counted per (group, probability bin), a
+    map-side aggregate with 10,000 bins, so a group sends at most 10,001 rows to its task however many orders it has.  A
+    bin stands for its mean probability: the expected count stays exact, the variance changes by at most n x 1e-8.
+
+    The quantiles are those of the exact distribution of the bins' counts; with ``n_trials``, clamped to 1,000..20,000,
+    they are estimated from as many simulated batches instead.
     """
-    import numpy as np
-    import pandas as pd
-
-    trials = clamp_trials(n_trials)
-    # Orders are binned by probability (10,000 bins), each bin drawing one
-    # binomial at its mean probability: the expected count stays exact, the
-    # variance changes by at most n x 1e-8, and a group never sends more than
-    # 10,001 rows to its task however many orders it has.
     p = F.least(F.greatest(F.col(p_col), F.lit(0.0)), F.lit(1.0))
     buckets = (scored.select(*by, p.alias("_p"))
                .groupBy(*by, F.floor(F.col("_p") * PROBABILITY_BINS).alias("_bin"))
@@ -374,25 +386,23 @@ def late_count_interval(scored: DataFrame, by: list[str], n_trials: int = 10000,
                        + ["n_orders_in_batch bigint", "avg_probability_pct double",
                           "p10 bigint", "median bigint", "p90 bigint"])
 
-    def simulate(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = "|".join(str(pdf[c].iloc[0]) for c in by)
-        rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, zlib.crc32(key.encode("utf-8"))])
-        m = pdf["m"].to_numpy(dtype=np.int64)
-        p = pdf["p"].to_numpy(dtype=np.float64)
-        x = np.zeros(trials, dtype=np.int64)
-        for mi, pi in zip(m, p):
-            x += rng.binomial(mi, pi, size=trials)
-        x.sort()
-        q = [x[int(math.ceil(level * trials)) - 1] for level in (0.1, 0.5, 0.9)]
-        n = int(m.sum())
-        mean_p = float((m * p).sum() / n) if n else 0.0
-        out = {c: [pdf[c].iloc[0]] for c in by}
-        out.update({"n_orders_in_batch": [n],
-                    "avg_probability_pct": [float(np.round(100.0 * mean_p + 0.0, 10))],
-                    "p10": [int(q[0])], "median": [int(q[1])], "p90": [int(q[2])]})
-        return pd.DataFrame(out)
-
-    out = buckets.groupBy(*by).applyInPandas(simulate, schema=schema)
+    def interval(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_bin")
+        m, p = pdf["m"].to_numpy(np.int64), pdf["p"].to_numpy(float)
+        if n_trials is None:
+            start, chances = count_distribution(m, p)
+            found = start + np.searchsorted(np.cumsum(chances), [0.1 - 1e-12, 0.5 - 1e-12, 0.9 - 1e-12])
+        else:
+            trials = clamp_trials(n_trials)
+            key = "|".join(str(pdf[c].iloc[0]) for c in by)
+            rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, zlib.crc32(key.encode("utf-8"))])
+            late = np.sort(sum(rng.binomial(mi, pi, size=trials) for mi, pi in zip(m, p)))
+            found = [late[math.ceil(level * trials) - 1] for level in (0.1, 0.5, 0.9)]
+        return pd.DataFrame({c: [pdf[c].iloc[0]] for c in by} | {
+            "n_orders_in_batch": [int(m.sum())], "avg_probability_pct": [float(np.round(100 * (m * p).sum() / m.sum(), 10))]}
+            | {name: [int(x)] for name, x in zip(("p10", "median", "p90"), found)})
+
+    out = buckets.groupBy(*by).applyInPandas(interval, schema=schema)
     return out.withColumn("avg_probability_pct", F.round(F.col("avg_probability_pct"), 1))
 
 

@@ -9,11 +9,12 @@ product jobs pass further keywords (region, start, cutoff, limit, ...) on to the
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import approx, upsert
+from vitrine.operators import approx, audit, upsert
 from vitrine.operators import customers as cust
 from vitrine.operators import facts, kpi, products, sales
 from vitrine.operators import forecast as fc
@@ -200,7 +201,7 @@ def _segment_model(cat: Catalog) -> cust.SegmentModel:
         model = cust.fit_segment_model(_rfm(cat, SEGMENT_AS_OF), k=4, seed=0)
         model.save(cat.spark, path)
         return model
-    return cat.fitted("segments", build)
+    return cat.fitted("segments", build, lambda path: cust.SegmentModel.load(cat.spark, path))
 
 
 def _segment_table(cat: Catalog) -> DataFrame:
@@ -284,12 +285,13 @@ def _shares(cat: Catalog) -> DataFrame:
     return cat.stored("category_state_share", lambda: fc.category_state_share(cat.item_facts()))
 
 
-def _growth_model(cat: Catalog):
+def _growth_model(cat: Catalog, refit: bool = False):
+    """The saved model and its holdout predictions, None if it was loaded."""
     def build(path):
         model, holdout = fc.fit_growth_model(_panel(cat), seed=0)
         model.save(path)
         return model, holdout
-    return cat.fitted("growth", build)
+    return cat.fitted("growth", build, None if refit else lambda path: (PipelineModel.load(path), None))
 
 
 def category_month_panel(spark, tables_dir):
@@ -312,7 +314,7 @@ def forecast_categories(spark, tables_dir):
 def fit_growth_model(spark, tables_dir):
     """Holdout growth ratios (latest three months) of the fitted regressor."""
     cat = _cat(spark, tables_dir)
-    _, holdout = _growth_model(cat)
+    _, holdout = _growth_model(cat, refit=True)
     if holdout is None:
         return spark.createDataFrame([], "category_grouped string, month date, growth_ratio double, predicted_growth_ratio double")
     return holdout
@@ -429,10 +431,10 @@ def what_if_delay_risk(spark, tables_dir):
 
 
 def late_count_interval(spark, tables_dir):
-    """Simulated spread of late open orders per customer state."""
+    """Spread of the number of late open orders per customer state."""
     cat = _cat(spark, tables_dir)
     p = rk.stand_in_probabilities(cat.order_facts(), cat.current_orders())
-    return rk.late_count_interval(p, ["customer_state"], n_trials=10000, seed=0)
+    return rk.late_count_interval(p, ["customer_state"])
 
 
 def late_count_interval_normal(spark, tables_dir):
@@ -570,6 +572,33 @@ def daily_state_metrics(spark, tables_dir):
         F.col("ratio_n").alias("n_ratios"), F.coalesce("ratio_sum", F.lit(0.0)).alias("ratio_sum"))
 
 
+# Audits and customer journeys ------------------------------------------------
+
+def audit_exports(spark, tables_dir):
+    """How many export records break which rule; the offending records go to a quarantine table."""
+    cat = _cat(spark, tables_dir)
+    report, failing = audit.audit_exports({name: cat.raw(name) for name in audit.AUDITED}, cat.order_facts())
+    replace_table(failing, cat.path("export_quarantine"))
+    return report
+
+
+def late_delivery_causes(spark, tables_dir):
+    """Where late orders lose their time, per route from seller state to customer state."""
+    cat = _cat(spark, tables_dir)
+    return audit.late_delivery_causes(cat.current_orders(), cat.raw("order_lines"), cat.raw("sellers"), cat.raw("shop_customers"))
+
+
+def customer_cohorts(spark, tables_dir):
+    """Repeat purchases and value to date of customers by the month of their first purchase."""
+    return cust.customer_cohorts(_cat(spark, tables_dir).order_facts())
+
+
+def segment_migration(spark, tables_dir, dates=("2017-10-01", "2018-01-01", "2018-04-01", "2018-07-01", "2018-10-01")):
+    """People who moved between segments from one date to the next, under the saved segmentation."""
+    cat = _cat(spark, tables_dir)
+    return cust.segment_migration([(day, _rfm(cat, f"{day} 00:00:00")) for day in dates], _segment_model(cat))
+
+
 # Streams -------------------------------------------------------------------
 
 def _stream_dirs(cat: Catalog, name: str) -> tuple[str, str]:
