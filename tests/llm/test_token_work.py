@@ -221,6 +221,19 @@ def test_spelled_digits_mix_with_figures():
         assert find_personal(clean) == [], clean
 
 
+def test_disguises_in_german_french_and_spanish():
+    # Made-up identifiers; the card number is a well-known one for tests.
+    for text, kind in {"jane at example punkt de": "email", "jane (ät) example (Punkt) de": "email", "jane arobase example point fr": "email",
+                       "jane [arroba] example [punto] es": "email", "jane arroba example punto es": "email",
+                       "plus vier neun drei null eins zwei drei vier fünf sechs": "phone", "plus trois trois un deux trois quatre cinq six sept huit": "phone",
+                       "más tres cuatro nueve uno dos tres cuatro cinco seis siete": "phone", "vier" + " eins" * 15: "card", "quatre" + " un" * 15: "card",
+                       "cuatro" + " uno" * 15: "card", "eins neun zwei Punkt eins sechs acht Punkt eins Punkt zwei": "ip"}.items():
+        assert [(k, ("Écrivez: " + text)[a:b]) for k, a, b, _ in find_personal("Écrivez: " + text + ", merci")] == [(kind, text)], text
+    for clean in ("Eins, zwei, drei: los geht es.", "un point de vue", "Der Punkt ist klar.", "cuatro o cinco seis veces", "une arobase dans le texte",
+                  "punto por punto", "Il a dit un deux trois quatre.", "ein Kilo, dos litros, sept jours"):
+        assert find_personal(clean) == [], clean
+
+
 def test_personal_data_of_odd_texts(spark):
     rows = spark.createDataFrame([(None,), ("",), ("x@y.z",), ("+" * 100_000,), ("1 " * 100_000,), ("a" * 300_000 + "@",)], "text string")
     found = rows.select(F.size(personal_spans(F.col("text"))).alias("n"), masked(F.col("text")).alias("masked")).collect()

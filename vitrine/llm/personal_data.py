@@ -32,21 +32,25 @@ LOOK_ALIKES = {
     "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
     "α": "a", "ο": "o", "ν": "v", "ρ": "p", "Α": "A", "Β": "B", "Ε": "E", "Ο": "O", "Ρ": "P", "Τ": "T",
 }
-DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
-               "eight": "8", "nine": "9", "plus": "+", "dot": "."}
-_DIGIT_WORD = rf"(?:{'|'.join(DIGIT_WORDS)})(?![A-Za-z0-9])"
+# English, German, French and Spanish names of the digits and of the signs in numbers and addresses.
+DIGITS = ["zero null zéro cero", "one eins un uno", "two zwei zwo deux dos", "three drei trois tres", "four vier quatre cuatro",
+          "five fünf cinq cinco", "six sechs seis", "seven sieben sept siete", "eight acht huit ocho", "nine neun neuf nueve"]
+DOTS, ATS = "dot punkt point punto", "at ät arobase arobas arroba"
+DIGIT_WORDS = {word: str(digit) for digit, words in enumerate(DIGITS) for word in words.split()} | dict.fromkeys(DOTS.split(), ".") | {"plus": "+", "más": "+"}
+_DOT_WORD, _AT_WORD = (f"(?i:{'|'.join(sorted(x.split(), key=len, reverse=True))})" for x in (DOTS, ATS))
+_DIGIT_WORD = rf"(?:{'|'.join(DIGIT_WORDS)})(?![^\W_])"
 _ODD_CHARACTER = re.compile(r"[Ͱ-ӿ٠-٩۰-۹०-९​-‍⁠﻿！-～]")
 # Runs of at least three number words, or of words and figures, from the closest reading to the widest: a number that
 # stands before an identifier belongs to it in one reading and not in another.
 _DIGITS = rf"(?:{_DIGIT_WORD}|[0-9]++(?![A-Za-z]))"
-_DIGIT_RUNS = [re.compile(rf"(?<![A-Za-z0-9]){part}(?:(?:{between}|\.){part}){{2,}}+", re.IGNORECASE)
+_DIGIT_RUNS = [re.compile(rf"(?<![^\W_]){part}(?:(?:{between}|\.){part}){{2,}}+", re.IGNORECASE)
                for between in ("[ -]", r"[\s,;:/()_–-]{1,4}") for part in (_DIGIT_WORD, _DIGITS)]
-_DOT = re.compile(r"\s{0,2}[\[({<]\s{0,2}dot\s{0,2}[\])}>]\s{0,2}|(?<=[A-Za-z0-9])\s{1,2}dot\s{1,2}(?=[A-Za-z0-9])", re.IGNORECASE)
+_DOT = re.compile(rf"\s{{0,2}}[\[({{<]\s{{0,2}}{_DOT_WORD}\s{{0,2}}[\])}}>]\s{{0,2}}|(?<=[A-Za-z0-9])\s{{1,2}}{_DOT_WORD}\s{{1,2}}(?=[A-Za-z0-9])")
 # A bare "at" stands for the sign before a domain that is not itself the local part of an address.
 _HOST = r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z][A-Za-z0-9-]"
-_AT = re.compile(r"\s{0,2}[\[({<]\s{0,2}[Aa][Tt]\s{0,2}[\])}>]\s{0,2}"
-                 rf"|(?<=[A-Za-z0-9])\s{{1,2}}[Aa][Tt]\s{{1,2}}(?={_HOST})"
-                 rf"(?![A-Za-z0-9._%+-]{{1,64}}(?:@|\s{{1,2}}[Aa][Tt]\s{{1,2}}{_HOST}))")
+_AT = re.compile(rf"\s{{0,2}}[\[({{<]\s{{0,2}}{_AT_WORD}\s{{0,2}}[\])}}>]\s{{0,2}}"
+                 rf"|(?<=[A-Za-z0-9])\s{{1,2}}{_AT_WORD}\s{{1,2}}(?={_HOST})"
+                 rf"(?![A-Za-z0-9._%+-]{{1,64}}(?:@|\s{{1,2}}{_AT_WORD}\s{{1,2}}{_HOST}))")
 # "Look at example.com" names a site: words that come before "at" in plain speech and are hardly a mailbox.
 _SPEECH = frozenset("""
     am an and are as available back be been being bought browse but check click directly down download downloaded everything find
@@ -55,7 +59,7 @@ _SPEECH = frozenset("""
     start started stay still that the them there these things this those time to today up us version visit was website were work
     worked working works written you
 """.split())
-_BARE_AT = re.compile(r"([A-Za-z0-9._%+-]+)\s{1,2}at\s{1,2}([A-Za-z0-9.-]+)", re.IGNORECASE)
+_BARE_AT = re.compile(rf"([A-Za-z0-9._%+-]+)\s{{1,2}}{_AT_WORD}\s{{1,2}}([A-Za-z0-9.-]+)")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -137,7 +141,7 @@ def _spelled_digits(match: re.Match) -> list[tuple[str, int, int]]:
     if not _has_word(match[0]):
         return [(x, match.start() + i, match.start() + i + 1) for i, x in enumerate(match[0])]
     out, figures = [], False
-    for part in re.finditer(r"[A-Za-z]+|[0-9]+|\.", match[0]):
+    for part in re.finditer(r"[^\W\d_]+|[0-9]+|\.", match[0]):
         start, end = match.start() + part.start(), match.start() + part.end()
         if part[0].isdigit():
             if figures:
