@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import customers as cust
+from vitrine.operators import forecast as fc
 from vitrine.operators.risk import count_distribution
 from vitrine.plans import jobs
 from vitrine.plans.catalog import Catalog
@@ -47,3 +48,19 @@ def test_failing_records_are_set_aside(spark, data_root):
     report = {r["check_name"]: r["n_bad"] for r in jobs.audit_exports(spark, tables).collect()}
     aside = read_table(spark, Catalog.for_source(spark, tables).path("export_quarantine"))
     assert {r[0]: r[1] for r in aside.groupBy("check_name").agg(F.sum("copies")).collect()} == {k: v for k, v in report.items() if v}
+
+
+def test_state_outlook_adds_up(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    rows = jobs.state_outlook(spark, tables).collect()
+    cat = Catalog.for_source(spark, tables)
+    assert {r["customer_state"] for r in rows} == {r[0] for r in cat.raw("shop_customers").select("customer_state").distinct().collect()}
+    assert sum(r["n_open_orders"] for r in rows) == jobs.score_delay_risk(spark, tables).count()
+    assert all(0 <= r["expected_late"] <= r["n_open_orders"] and r["predicted_revenue"] >= 0 for r in rows)
+    groups = jobs._last_known(cat).select(F.col("category_grouped").alias("category"), "category_grouped")
+    forecast = fc.forecast_category_revenue(groups, jobs.next_month_features(spark, tables), jobs._growth_model(cat)[0], keep_unrounded=True)
+    total = forecast.join(jobs.category_state_share(spark, tables).select("category_grouped").distinct(), "category_grouped").agg(F.sum("_total_unrounded")).first()[0]
+    assert sum(r["predicted_revenue"] for r in rows) == pytest.approx(total)
+    people = jobs.segment_customers(spark, tables).filter(F.col("segment_name") == cust.CHAMPIONS).join(cat.order_facts(), "customer_unique_id")
+    people = people.filter("order_purchase_timestamp < '2018-09-01'").select("customer_unique_id", "customer_state").distinct()
+    assert sum(r["n_champions"] for r in rows) == people.count() > 0

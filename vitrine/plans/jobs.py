@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import approx, audit, upsert
 from vitrine.operators import customers as cust
-from vitrine.operators import facts, kpi, products, sales
+from vitrine.operators import facts, kpi, outlook, products, sales
 from vitrine.operators import forecast as fc
 from vitrine.operators import retrieval as rt
 from vitrine.operators import risk as rk
@@ -599,6 +599,19 @@ def segment_migration(spark, tables_dir, dates=("2017-10-01", "2018-01-01", "201
     return cust.segment_migration([(day, _rfm(cat, f"{day} 00:00:00")) for day in dates], _segment_model(cat))
 
 
+def state_outlook(spark, tables_dir):
+    """Next month's revenue, late orders to expect and customers per segment, for every state."""
+    cat = _cat(spark, tables_dir)
+    model, _ = _growth_model(cat)
+    groups = _last_known(cat).select(F.col("category_grouped").alias("category"), "category_grouped")
+    forecast = fc.forecast_category_revenue(groups, fc.next_month_features(_last_known(cat)), model, keep_unrounded=True)
+    features = _delay_features(cat)
+    waiting = rk.valid_features(features).join(rk.open_orders(cat.current_orders()).select("order_id"), "order_id", "left_semi")
+    return outlook.state_outlook(
+        cat.raw("shop_customers"), forecast.select("category_grouped", F.col("_total_unrounded").alias("revenue")), _shares(cat),
+        _delay_model(cat).score(waiting), _segment_table(cat), cat.order_facts())
+
+
 # Streams -------------------------------------------------------------------
 
 def _stream_dirs(cat: Catalog, name: str) -> tuple[str, str]:
