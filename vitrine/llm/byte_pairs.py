@@ -167,18 +167,21 @@ class Lexicon:
 
 
 class _Pieces(dict):
-    """Ids of the pieces seen lately, as bytes; looks others up in the lexicon, then merges them."""
+    """Ids of the lexicon's words seen so far and of other pieces seen lately, as bytes; merges what the lexicon lacks."""
 
     def __init__(self, lexicon: Lexicon, rules: MergeRules):
         super().__init__()
-        self.lexicon, self.merge = lexicon, rules.encode
+        self.lexicon, self.merge, self.frequent = lexicon, rules.encode, {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > MEMO:
+        if len(self) - len(self.frequent) > MEMO:
             self.clear()
+            self.update(self.frequent)
         ids = self.lexicon.find(piece.encode())
         if ids is None:
             ids = self.merge(piece).tobytes()
+        else:
+            self.frequent[piece] = ids
         self[piece] = ids
         return ids
 
@@ -269,7 +272,7 @@ def portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """A batch in parts of a few megabytes of the column, so that what is made from it stays small."""
     start = size = 0
     for row, value in enumerate(batch[column]):
-        size += 0 if value.as_py() is None else value.as_buffer().size
+        size += value.as_buffer().size if value.is_valid else 0
         if size > PORTION:
             yield batch.slice(start, row + 1 - start)
             start, size = row + 1, 0
