@@ -18,6 +18,7 @@ from vitrine.operators import approx, audit, upsert
 from vitrine.operators import customers as cust
 from vitrine.operators import facts, kpi, outlook, products, sales
 from vitrine.operators import forecast as fc
+from vitrine.operators import recommend
 from vitrine.operators import retrieval as rt
 from vitrine.operators import risk as rk
 from vitrine.operators import themes
@@ -175,6 +176,14 @@ def sample_positive_reviews(spark, tables_dir, **options):
     return products.sample_positive_reviews(cat.reviews(), cat.item_facts(), **options)
 
 
+def bought_together(spark, tables_dir, **options):
+    """The five products most often bought by the same people, for every product."""
+    cat = _cat(spark, tables_dir)
+    bought = cat.stored("purchases", lambda: recommend.purchases(
+        cat.raw("order_lines"), cat.current_orders(), cat.raw("shop_customers")))
+    return recommend.bought_together(bought, **options)
+
+
 # Customers and segments ----------------------------------------------------
 
 
@@ -516,6 +525,14 @@ def category_complaints(spark, tables_dir):
     return rt.category_complaints(index, rt.complaint_probe(index), k=8, max_score=2)
 
 
+def categorise_reviews(spark, tables_dir, **options):
+    """Suggested categories of comments without one; replaces the stored table of suggestions."""
+    cat = _cat(spark, tables_dir)
+    path = cat.path("category_suggestions")
+    replace_table(rt.categorise_reviews(_index(cat), **options), path)
+    return read_table(spark, path)
+
+
 def complaint_themes(spark, tables_dir):
     """Negative comments in eight themes, largest first; stores a summary with three typical comments per theme."""
     cat = _cat(spark, tables_dir)
