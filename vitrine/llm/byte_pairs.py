@@ -32,6 +32,8 @@ from vitrine.session import shared_dir
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO = 200_000
 PORTION = 4_000_000
+# Characters from which a piece may need the thorough way of encoding.
+LONG = 1_000
 
 
 class MergeRules:
@@ -52,6 +54,10 @@ class MergeRules:
                 self.thorough.no_padding()
             return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def merge(self, piece: str) -> bytes:
+        """The ids of one piece, which holds no special string."""
+        return (array("I", self.fast.encode_ordinary(piece)) if len(piece) < LONG else self.encode(piece)).tobytes()
+
 
 class Vocabulary:
     """A byte-level BPE tokenizer file: each id's bytes, and the special strings that are ids of their own."""
@@ -153,13 +159,17 @@ class Lexicon:
             at += 4 * size
         self.first, self.targets, self.skips, self.finals, self.ends = parts
         self.outputs = at
+        # A state and a byte give the number of an edge.
+        states = np.repeat(np.arange(len(self.first) - 1), np.diff(np.asarray(self.first)))
+        labels = np.frombuffer(self.data, np.uint8, len(states), 28)
+        self.edges = {key: edge for edge, key in enumerate((states << 8 | labels).tolist())}
 
     def find(self, word: bytes) -> bytes | None:
         """The output of a word, or None if the lexicon lacks it."""
-        find, first, state, number = self.data.find, self.first, self.root, 0
-        for i in range(len(word)):
-            edge = find(word[i : i + 1], 28 + first[state], 28 + first[state + 1]) - 28
-            if edge < 0:
+        state, number = self.root, 0
+        for byte in word:
+            edge = self.edges.get(state << 8 | byte)
+            if edge is None:
                 return None
             number += self.skips[edge]
             state = self.targets[edge]
@@ -171,7 +181,7 @@ class _Pieces(dict):
 
     def __init__(self, lexicon: Lexicon, rules: MergeRules):
         super().__init__()
-        self.lexicon, self.merge, self.frequent = lexicon, rules.encode, {}
+        self.lexicon, self.merge, self.frequent = lexicon, rules.merge, {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) - len(self.frequent) > MEMO:
@@ -179,7 +189,7 @@ class _Pieces(dict):
             self.update(self.frequent)
         ids = self.lexicon.find(piece.encode())
         if ids is None:
-            ids = self.merge(piece).tobytes()
+            ids = self.merge(piece)
         else:
             self.frequent[piece] = ids
         self[piece] = ids
@@ -253,7 +263,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon_size: int = 50_000
     vocabulary = read_vocabulary(tokenizer)
     rules = vocabulary.rules()
     words = frequent_pieces(docs, vocabulary, lexicon_size)
-    name = publish(spark, build_lexicon((x.encode(), rules.encode(x).tobytes()) for x in words))
+    name = publish(spark, build_lexicon((x.encode(), rules.merge(x)) for x in words))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
