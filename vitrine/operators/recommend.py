@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.common import check_limit, top_k_per_group
+from vitrine.operators.common import check_limit, join_dimension, top_k_per_group
 
 # People who bought more products than this are compared by groups of products, not pair by pair.
 BUSY_PRODUCTS = 500
@@ -73,7 +73,7 @@ def bought_together(bought: DataFrame, k: int = 5, min_people: int = 2, busy_pro
     """
     k, min_people = check_limit(k), check_limit(min_people)
     sizes = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_people)
-    bought = bought.join(sizes, "product_id")
+    bought = join_dimension(bought, sizes, "product_id", "inner")
     busy = (bought.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("products"))
             .filter(F.col("products") > busy_products).select("customer_unique_id"))
     if busy.isEmpty():
