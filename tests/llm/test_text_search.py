@@ -166,6 +166,13 @@ def test_top_search_matches_a_full_sort(spark):
     assert search_top(frame.limit(0), frame).count() == 0 and search_top(frame, frame.limit(0)).count() == 0
 
 
+def test_top_search_never_broadcasts_the_repeated_queries(spark):
+    frame = spark.range(400).selectExpr("id", "array(id % 7, id % 5, id % 3) as vector")
+    found = search_top(frame.filter("id % 4 = 0"), frame, query_tile=16, vector_tile=20)
+    assert len(found.collect()) == 500
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_search_is_exact_beyond_doubles(spark):
     frame = spark.createDataFrame([(1, [2**30, 1]), (2, [2**30, 3]), (3, [2**30, 2])], "id long, vector array<long>")
     got = [(r.query_id, r.vec_id, r.score) for r in search_top(frame.filter("id = 1"), frame, k=2).orderBy("rank").collect()]
