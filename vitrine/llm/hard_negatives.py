@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.scores import near_top
 from vitrine.llm.components import stored
 from vitrine.operators.common import top_k_per_group
 
@@ -34,15 +35,16 @@ def packed_products(anchors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     fields = fields or 2
     kind = object if wide else np.float64
     a, v = anchors.astype(object if wide else np.int64) - low_a, vectors.astype(object if wide else np.int64) - low_v
-    v = np.concatenate([v, np.zeros((-len(v) % fields, width), v.dtype)]).reshape(-1, fields, width)
-    packed = sum(v[:, i] * (1 << bits * i) for i in range(fields))
+    v = np.concatenate([v, np.zeros((-len(v) % fields, width), v.dtype)]).reshape(fields, -1, width)
+    packed = sum(v[i] * (1 << bits * i) for i in range(fields))
     sums = a.astype(kind) @ packed.astype(kind).T
     sums = sums if wide else sums.astype(np.int64)
-    scores = np.stack([(sums >> bits * i) & ((1 << bits) - 1) for i in range(fields)], axis=2).reshape(len(a), -1)[:, : len(vectors)]
+    scores = np.concatenate([(sums >> bits * i) & ((1 << bits) - 1) for i in range(fields)], axis=1)[:, : len(vectors)]
     # Take the shifts out again: (a - low_a)(v - low_v) = a v - low_v a - low_a v + low_a low_v, summed over components.
     exact = object if wide else np.int64
-    return (scores + low_v * anchors.astype(exact).sum(axis=1)[:, None] + low_a * vectors.astype(exact).sum(axis=1)[None]
-            - width * low_a * low_v)
+    scores += low_v * anchors.astype(exact).sum(axis=1)[:, None] - width * low_a * low_v
+    scores += low_a * vectors.astype(exact).sum(axis=1)[None]
+    return scores
 
 
 def _numbered(rows: DataFrame, size: int) -> tuple[DataFrame, dict[int, range]]:
@@ -97,7 +99,7 @@ def best_keys(scores: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, int]
     return np.sort(np.where(allowed, keys, never), axis=1), never
 
 
-def _meet(anchors: DataFrame, vectors: DataFrame, choose) -> DataFrame:
+def _meet(anchors: DataFrame, vectors: DataFrame, tasks: int, choose) -> DataFrame:
     """Every anchor tile with the vector tiles that it names in ``tile``; ``choose`` picks hits from their scores."""
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +116,9 @@ def _meet(anchors: DataFrame, vectors: DataFrame, choose) -> DataFrame:
                     "vec_id": pa.array(ids[list(column)] if row else [], pa.int64()), "score": pa.array(score, pa.int64())})
 
     names = {"ids": "anchor_ids", "labels": "anchor_labels", "matrix": "anchors", "sought": "anchor_sought"}
-    pairs = anchors.withColumnsRenamed(names).drop("group").join(vectors.drop("sought", "group"), ["tile", "width"])
+    # A merge join: the anchors look small enough to broadcast before they are repeated for every tile.
+    anchors, vectors = (x.repartition(tasks, "tile", "width") for x in (anchors.withColumnsRenamed(names).drop("group"), vectors.drop("sought", "group")))
+    pairs = anchors.hint("merge").join(vectors, ["tile", "width"])
     return pairs.mapInArrow(best, "anchor_id long, sought long, vec_id long, score long")
 
 
@@ -124,6 +128,36 @@ def _hits(keys: np.ndarray, end: int, k: int, least: int, width: int) -> list[tu
     return [(width - 1 - x % width, min(max(x // width, _LIMITS.min), _LIMITS.max)) for x in found]
 
 
+def best_between(scores: np.ndarray, allowed: np.ndarray, row: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """For each asked row, its k best allowed scores from ``low`` to ``high``: (number of the question, column, score).
+
+    Of equal scores the first column comes first.  Scores and limits must be below 2**40 in size.
+    """
+    # A row's k best scores under its lowest ceiling, and all above them, hold the answers to all its questions.
+    ceiling = np.full(len(scores), -(2**41))
+    np.maximum.at(ceiling, row, -high)
+    ceiling = -ceiling
+    under = np.where(allowed & (scores <= ceiling[:, None]), scores, -np.inf)
+    least = np.full(len(scores), -np.inf)
+    r, c = near_top(under, k)
+    enough = np.bincount(r, minlength=len(scores)) >= k
+    lowest = np.full(len(scores), np.inf)
+    np.minimum.at(lowest, r, under[r, c])
+    least[enough] = lowest[enough]
+    floor = np.full(len(scores), np.inf)
+    np.minimum.at(floor, row, low)
+    r, c = np.divmod(np.flatnonzero(allowed & (scores >= np.maximum(least, floor)[:, None])), scores.shape[1])
+    score = scores[r, c]
+    order = np.lexsort((c, -score, r))
+    r, c, score = r[order], c[order], score[order]
+    first = np.searchsorted(r * 2**42 - score, row * 2**42 - high)
+    at = first[:, None] + np.arange(k)
+    question = np.broadcast_to(np.arange(len(row))[:, None], at.shape)[at < len(r)]
+    at = at[at < len(r)]
+    kept = (r[at] == row[question]) & (score[at] >= low[question])
+    return question[kept], c[at[kept]], score[at[kept]]
+
+
 def mine_hard_negatives(anchors: DataFrame, vectors: DataFrame, positives: int = 5, negatives: int = 3,
                         band: tuple[int, int] = (50, 95)) -> DataFrame:
     """For each anchor and each of its best positives, the best rows of other labels that score almost as high.
@@ -145,11 +179,23 @@ def mine_hard_negatives(anchors: DataFrame, vectors: DataFrame, positives: int =
     vectors, tiles = _numbered(vectors, VECTOR_TILE)
     vectors, anchors = stored(_packed(vectors), vectors.sparkSession), _numbered(anchors, ANCHOR_TILE)[0]
 
+    def small(scores) -> bool:
+        return scores.dtype != object and max(int(scores.max(initial=0)), -int(scores.min(initial=0))) < 2**40
+
     def best_of_label(scores, same, other, _):
+        if small(scores):
+            rows = np.arange(len(scores))
+            row, column, score = best_between(scores, same & other, rows, np.full(len(rows), -(2**40)), np.full(len(rows), 2**40), positives)
+            return list(zip(row.tolist(), [None] * len(row), column.tolist(), score.tolist(), strict=True))
         keys, never = best_keys(scores, same & other)
         return [(row, None, *hit) for row in range(len(keys)) for hit in _hits(keys[row], keys.shape[1], positives, never + 1, keys.shape[1])]
 
     def best_in_band(scores, same, other, sought):
+        wanted = [(row, score) for row, found in enumerate(sought) for score in found]
+        if small(scores) and all(abs(score) < 2**40 for _, score in wanted):
+            row, score = np.array(wanted, np.int64).reshape(-1, 2).T
+            asked, column, found = best_between(scores, ~same & other, row, -(-band[0] * score // 100), band[1] * score // 100, negatives)
+            return list(zip(row[asked].tolist(), score[asked].tolist(), column.tolist(), found.tolist(), strict=True))
         keys, never = best_keys(scores, ~same & other)
         found, width = [], keys.shape[1]
         for row, wanted in enumerate(sought):
@@ -159,14 +205,14 @@ def mine_hard_negatives(anchors: DataFrame, vectors: DataFrame, positives: int =
                 found += [(row, score, *hit) for hit in _hits(keys[row], end, negatives, max(never + 1, low * width), width)]
         return found
 
+    n_tiles = max([x.stop for x in tiles.values()], default=1)
     first, last = (_looked_up({k: f(v) for k, v in tiles.items()}) for f in (lambda x: x.start, lambda x: x.stop - 1))
     own_group = _packed(anchors).filter(F.col("group").isin(*tiles)).withColumn("tile", F.explode(F.sequence(first, last)))
     order = [F.desc("score"), F.col("vec_id")]
-    best = stored(top_k_per_group(_meet(own_group, vectors, best_of_label), ["anchor_id"], order, positives), vectors.sparkSession)
+    best = stored(top_k_per_group(_meet(own_group, vectors, n_tiles, best_of_label), ["anchor_id"], order, positives), vectors.sparkSession)
 
     asked = anchors.drop("sought").join(best.groupBy("anchor_id").agg(F.collect_set("score").alias("sought")), F.col("id") == F.col("anchor_id"))
-    n_tiles = max([x.stop for x in tiles.values()], default=1)
     everywhere = _packed(asked.drop("anchor_id")).withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_tiles - 1).cast("long"))))
-    found = top_k_per_group(_meet(everywhere, vectors, best_in_band), ["anchor_id", "sought"], order, negatives)
+    found = top_k_per_group(_meet(everywhere, vectors, n_tiles, best_in_band), ["anchor_id", "sought"], order, negatives)
     return best.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("sought")).join(found, ["anchor_id", "sought"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), F.col("sought").alias("positive_score"), F.col("score").alias("negative_score"))
