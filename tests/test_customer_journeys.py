@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import audit
 from vitrine.operators import customers as cust
 from vitrine.operators import forecast as fc
 from vitrine.operators.risk import count_distribution
@@ -64,3 +65,16 @@ def test_state_outlook_adds_up(spark, data_root):
     people = jobs.segment_customers(spark, tables).filter(F.col("segment_name") == cust.CHAMPIONS).join(cat.order_facts(), "customer_unique_id")
     people = people.filter("order_purchase_timestamp < '2018-09-01'").select("customer_unique_id", "customer_state").distinct()
     assert sum(r["n_champions"] for r in rows) == people.count() > 0
+
+
+def test_failing_records_are_found_once_and_stored(spark, data_root):
+    cat = Catalog.for_source(spark, f"{data_root}/sf0.001")
+    exports = {name: cat.raw(name) for name in audit.AUDITED}
+    # Made-up faults: two lines of an order and a seller that no export has, one of them twice.
+    lost = exports["order_lines"].limit(1).withColumns({"order_id": F.lit("lost"), "seller_id": F.lit("lost")})
+    exports["order_lines"] = exports["order_lines"].union(lost).union(lost).union(lost.withColumn("order_item_id", F.lit(99)))
+    before = {r["check_name"]: r["n_bad"] for r in audit.audit_exports({**exports, "order_lines": cat.raw("order_lines")}, cat.order_facts())[0].collect()}
+    report, failing = audit.audit_exports(exports, cat.order_facts())
+    more = {r["check_name"]: r["n_bad"] - before[r["check_name"]] for r in report.collect()}
+    assert {name: n for name, n in more.items() if n} == {"line_without_order": 3, "line_without_seller": 3, "repeated_line": 1}
+    assert failing.inputFiles() and not any("order_lines" in x for x in failing.inputFiles())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,21 +11,27 @@ from vitrine.functions.dates import parse_export_timestamp
 from vitrine.functions.money import money
 from vitrine.operators.common import join_dimension
 from vitrine.operators.facts import delivery_delay
+from vitrine.session import new_run_dir
 
 AUDITED = ["shop_orders", "order_lines", "order_payments", "order_reviews", "shop_customers", "catalog_products", "sellers", "category_names"]
 
 
-def _absent(rows: DataFrame, key: str, other: DataFrame) -> tuple[DataFrame, Column]:
-    """Rows with a flag for keys that the other table lacks."""
-    known = other.select(F.col(key)).distinct().withColumn("_known", F.lit(True))
-    return join_dimension(rows, known, key), F.col("_known").isNull()
+def _absent(rows: DataFrame, key: str, other: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """Rows, the same with a flag for keys that the other table lacks, and the test of that flag.
+
+    The tables exchange their keys only; whole records move just when very many keys are absent.
+    """
+    absent = (rows.select(key).distinct().join(other.select(key).distinct(), key, "left_anti")
+              .filter(F.col(key).isNotNull()).withColumn("_absent", F.lit(True)))
+    return rows, join_dimension(rows, absent, key), F.col("_absent").isNotNull() | F.col(key).isNull()
 
 
 def audit_exports(exports: dict[str, DataFrame], order_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Report (check_name, n_records, n_bad), and the failing records as (check_name, copies, record).
 
     A record that fails a check of repeated rows stands in the second table once, with its ``copies`` beyond the first;
-    all others have one copy per row.  ``record`` is JSON, since the checks concern different tables.
+    all others have one copy per row.  ``record`` is JSON, since the checks concern different tables.  The failing records are
+    found once and stored; the report counts them there.
     """
     orders, lines, payments, reviews = (exports[x] for x in ("shop_orders", "order_lines", "order_payments", "order_reviews"))
     paid = order_facts.filter("n_items > 0 and total_payment_value is not null")
@@ -38,22 +46,27 @@ def audit_exports(exports: dict[str, DataFrame], order_facts: DataFrame) -> tupl
         "order_without_customer": _absent(orders, "customer_id", exports["shop_customers"]),
         "category_without_translation": _absent(exports["catalog_products"].filter("product_category_name is not null"),
                                                 "product_category_name", exports["category_names"]),
-        "delivered_before_purchase": (timed, F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")),
-        "invalid_review_date": (reviews, parse_export_timestamp("review_creation_date").isNull()),
-        "payment_mismatch": (paid, F.abs(difference) > F.lit("0.05").cast("decimal(3,2)")),
+        "delivered_before_purchase": (timed, timed, F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")),
+        "invalid_review_date": (reviews, reviews, parse_export_timestamp("review_creation_date").isNull()),
+        "payment_mismatch": (paid, paid, F.abs(difference) > F.lit("0.05").cast("decimal(3,2)")),
     }
-    report = failing = None
-    for name, (rows, bad) in checks.items():
-        counts = rows.agg(F.count(F.lit(1)).alias("n_records"), F.count(F.when(bad, 1)).alias("n_bad"))
-        failed = rows.filter(bad).drop("_known")
-        failed = failed.select(F.lit(name).alias("check_name"), F.lit(1).cast("long").alias("copies"), F.to_json(F.struct("*")).alias("record"))
-        counts = counts.select(F.lit(name).alias("check_name"), "*")
-        report, failing = (counts, failed) if report is None else (report.union(counts), failing.union(failed))
-    for name, rows in {"repeated_line": lines, "repeated_payment": payments, "repeated_review": reviews}.items():
-        copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_rows"))
-        counts = copies.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n"), F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("n_bad"))
-        report = report.union(counts.select(F.lit(name), "n", "n_bad"))
-        failing = failing.union(copies.filter("_rows > 1").select(F.lit(name), F.col("_rows") - 1, F.to_json(F.struct(*rows.columns))))
+    repeats = {"repeated_line": lines, "repeated_payment": payments, "repeated_review": reviews}
+    found = []
+    for name, (_, flagged, bad) in checks.items():
+        failed = flagged.filter(bad).drop("_absent")
+        found.append(failed.select(F.lit(name).alias("check_name"), F.lit(1).cast("long").alias("copies"), F.to_json(F.struct("*")).alias("record")))
+    for name, rows in repeats.items():
+        copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+        found.append(copies.select(F.lit(name), F.col("_rows") - 1, F.to_json(F.struct(*rows.columns))))
+    spark = order_facts.sparkSession
+    path = f"{new_run_dir(spark, 'audit')}/failing"
+    reduce(DataFrame.union, found).write.parquet(path)
+    failing = spark.read.parquet(path)
+    checked = {name: rows for name, (rows, _, _) in checks.items()} | repeats
+    records = reduce(DataFrame.union, [rows.agg(F.count(F.lit(1)).alias("n_records")).select(F.lit(name).alias("check_name"), "n_records")
+                                       for name, rows in checked.items()])
+    n_bad = failing.groupBy("check_name").agg(F.sum("copies").alias("n_bad"))  # a row per check
+    report = records.join(F.broadcast(n_bad), "check_name", "left").select("check_name", "n_records", F.coalesce("n_bad", F.lit(0)).alias("n_bad"))
     return report, failing
 
 
