@@ -3,6 +3,7 @@
 from helpers import export, ts
 
 from vitrine.operators import facts
+from vitrine.plans.catalog import Catalog
 from vitrine.sources import reviews as review_source
 
 
@@ -110,3 +111,12 @@ def test_review_import_and_dates(spark):
     assert kept["r2"]["review_comment_message"] == "  Ótimo\r\nproduto 😀 "
     assert kept["r3"]["review_creation_date"] is None
     assert kept["r2"]["review_answer_timestamp"] is None
+
+
+def test_customers_are_joined_to_orders_once(spark, data_root, monkeypatch):
+    """Above the broadcast bound, each such join moves all orders and customers between tasks."""
+    cat, read = Catalog(spark, f"{data_root}/sf0.001"), []
+    raw = cat.raw
+    monkeypatch.setattr(cat, "raw", lambda name: read.append(name) or raw(name))
+    assert cat.order_facts().count() == cat.current_orders().count()
+    assert read.count("shop_customers") == 1
